@@ -24,6 +24,10 @@ from clipmart.sources.landed import landed_batches, read_landed
 from clipmart.sources.store import MartStore
 
 
+# Replayed stores of this process, by session, checkpoint folder, input folder and mode.
+_STORES: dict[tuple, MartStore] = {}
+
+
 class Context:
     """Lazily built inputs of one query call."""
 
@@ -41,9 +45,17 @@ class Context:
         return self.build_store("first")
 
     def build_store(self, channel_facts: str) -> MartStore:
-        """Replay every landed run into a new store: extraction, mart refresh and run log."""
-        store = MartStore(self.spark, work_dir(self.spark, "mart"), channel_facts=channel_facts)
-        jobs.catch_up(self.spark, self.landed, store, jobs.history_runs(self.landed))
+        """The mart replayed from every landed run: extraction, mart refresh and run log.
+
+        The replay writes a store under the shared checkpoint folder once per session, input
+        folder and mode; later queries of the session read the same committed mart.
+        """
+        key = (id(self.spark), self.spark.conf.get("spark.checkpoint.dir", ""), self.data_dir, channel_facts)
+        store = _STORES.get(key)
+        if store is None:
+            store = MartStore(self.spark, work_dir(self.spark, "mart"), channel_facts=channel_facts)
+            jobs.catch_up(self.spark, self.landed, store, jobs.history_runs(self.landed))
+            _STORES[key] = store
         return store
 
     def mart(self, name: str) -> DataFrame:
@@ -465,7 +477,7 @@ def incremental_run(spark, data_dir):
     store = MartStore(spark, work_dir(spark, "mart"))
     report = jobs.catch_up(spark, c.landed, store, jobs.history_runs(c.landed))
     ex = report.extraction
-    runs = report.runs.select("batch_id")
+    runs = landed_batches(c.landed)
     wm = ex.watermarks
     staged_v = store.read_staging("videos")
     staged_c = store.read_staging("channels")

@@ -235,9 +235,13 @@ def daily_run(
 
 
 def history_runs(landed: Landed) -> DataFrame:
-    """Every landed run with its logged start (NULL for runs that stopped before being logged)."""
-    starts = landed.run_log.groupBy(F.col("run_id").alias("batch_id")).agg(F.min("start_date").alias("start_date"))
-    return landed_batches(landed).join(starts, "batch_id", "left")
+    """Every run of the history: landed runs and logged runs, with the logged start.
+
+    A landed run without a log row stopped before finishing (NULL ``start_date``); a logged run
+    without landed rows completed with nothing to stage and still bounds later watermarks.
+    """
+    starts = landed.run_log.groupBy(F.col("run_id").alias("batch_id")).agg(F.max("start_date").alias("start_date"))
+    return landed_batches(landed).join(starts, "batch_id", "full")
 
 
 def stopped_runs(landed: Landed, run_log: DataFrame) -> DataFrame:

@@ -55,6 +55,7 @@ class MartStore:
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
+        self._chain: list[tuple[str, int]] | None = None
 
     # ---- paths ------------------------------------------------------------------------------
 
@@ -106,13 +107,16 @@ class MartStore:
         reached that run, so a retry or a redo of a stopped run replaces what came after it. The
         commit log holds one small row per apply, bounded by the number of runs.
         """
+        if self._chain is not None:
+            return list(self._chain)
         rows = self.commits().select("attempt", "first_batch", "last_batch", "committed_at").collect()
         rows.sort(key=lambda r: r["committed_at"])
         chain: list[tuple[str, int]] = []
         for r in rows:
             chain = [c for c in chain if c[1] < r["first_batch"]]
             chain.append((r["attempt"], r["last_batch"]))
-        return chain
+        self._chain = chain
+        return list(chain)
 
     def last_applied(self) -> int | None:
         done = self.committed()
@@ -153,6 +157,7 @@ class MartStore:
             [(attempt, int(first_batch), int(last_batch))], "attempt string, first_batch long, last_batch long"
         ).withColumn("committed_at", F.current_timestamp())
         row.coalesce(1).write.mode("append").parquet(self.path("mart", "_commits"))
+        self._chain = None
 
     def public(self, name: str) -> DataFrame:
         return self.read_mart(name).select(*schemas.columns(schemas.MART[name]))
