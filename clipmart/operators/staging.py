@@ -27,101 +27,107 @@ def comment_count(statistics: Column) -> Column:
     return F.when(raw.isNull(), F.lit(0).cast("bigint")).otherwise(counter_cast(raw))
 
 
-def _video_columns(r: DataFrame, n: int = DESCRIPTION_CHARS) -> list[Column]:
-    return [
+def _parsed_videos(videos: DataFrame, n: int = DESCRIPTION_CHARS) -> DataFrame:
+    """Unique landed video rows with every typed staging column and the raw texts the checks need.
+
+    Each field is parsed once here; the reject reason is then derived from these columns instead
+    of re-parsing, which keeps the generated code small.
+    """
+    r = unique_responses(videos)
+    st = F.col("statistics")
+    return r.select(
+        "response_id",
+        "batch_id",
+        "fetched_at",
         F.col("id").alias("video_id"),
         F.col("snippet.title").alias("video_title"),
         description_truncate(F.col("snippet.description"), n).alias("video_description"),
         F.col("snippet.defaultAudioLanguage").alias("default_audio_language"),
         timestamp_convert(F.col("snippet.publishedAt")).alias("published_at"),
         F.col("snippet.channelId").alias("channel_id"),
-        counter_cast(F.col("statistics.viewCount")).alias("viewcount"),
-        counter_cast(F.col("statistics.likeCount")).alias("likecount"),
-        comment_count(F.col("statistics")).alias("commentcount"),
+        counter_cast(st["viewCount"]).alias("viewcount"),
+        counter_cast(st["likeCount"]).alias("likecount"),
+        counter_cast(st["commentCount"]).alias("_comments"),
         duration_parse(F.col("contentDetails.duration")).alias("video_duration"),
         F.col("snippet.tags").alias("tags"),
-    ]
-
-
-def videos_flatten(videos: DataFrame, n: int = DESCRIPTION_CHARS) -> DataFrame:
-    """Landed video details to the eleven typed staging columns, plus run and fetch time."""
-    r = unique_responses(videos)
-    return r.select("response_id", "batch_id", "fetched_at", *_video_columns(r, n))
-
-
-def channels_flatten(channels: DataFrame) -> DataFrame:
-    """Landed channel details to six typed staging columns; the description is kept whole."""
-    r = unique_responses(channels)
-    return r.select(
-        "response_id",
-        "batch_id",
-        "fetched_at",
-        F.col("id").alias("channel_id"),
-        F.col("snippet.title").alias("channel_title"),
-        F.col("snippet.description").alias("channel_description"),
-        counter_cast(F.col("statistics.subscriberCount")).alias("subscriber_count"),
-        counter_cast(F.col("statistics.videoCount")).alias("video_count"),
-        timestamp_convert(F.col("snippet.publishedAt")).alias("published_at"),
+        st.isNull().alias("_no_stats"),
+        st["viewCount"].isNull().alias("_no_views"),
+        st["likeCount"].isNull().alias("_no_likes"),
+        st["commentCount"].isNull().alias("_no_comments"),
     )
 
 
-def _bad_counter(raw: Column) -> Column:
-    return raw.isNotNull() & counter_cast(raw).isNull()
+VIDEO_FLAT_COLUMNS = [
+    "response_id", "batch_id", "fetched_at", "video_id", "video_title", "video_description", "default_audio_language",
+    "published_at", "channel_id", "viewcount", "likecount", "commentcount", "video_duration", "tags",
+]
 
 
-def video_reject_reason(r: DataFrame | None = None) -> Column:
-    """The first reason a landed video row cannot be stored, NULL when it can."""
-    st = F.col("statistics")
+def video_rows_with_reason(videos: DataFrame, n: int = DESCRIPTION_CHARS) -> DataFrame:
+    """Flattened video rows with a ``reject_reason`` column (NULL for storable rows), in one pass.
+
+    Reasons, first that applies: missing_id, missing_field (title, channel, statistics, views or
+    likes), bad_counter (a present counter that does not read), bad_duration, bad_timestamp.
+    Missing language, tags or comment count never reject; a missing comment count becomes 0.
+    """
+    p = _parsed_videos(videos, n)
     missing = (
-        F.col("snippet.title").isNull()
-        | F.col("snippet.channelId").isNull()
-        | st.isNull()
-        | st["viewCount"].isNull()
-        | st["likeCount"].isNull()
+        F.col("video_title").isNull() | F.col("channel_id").isNull() | F.col("_no_stats") | F.col("_no_views") | F.col("_no_likes")
     )
-    bad_counter = _bad_counter(st["viewCount"]) | _bad_counter(st["likeCount"]) | _bad_counter(st["commentCount"])
-    return (
-        F.when(F.col("id").isNull(), F.lit("missing_id"))
-        .when(missing, F.lit("missing_field"))
-        .when(bad_counter, F.lit("bad_counter"))
-        .when(duration_parse(F.col("contentDetails.duration")).isNull(), F.lit("bad_duration"))
-        .when(timestamp_convert(F.col("snippet.publishedAt")).isNull(), F.lit("bad_timestamp"))
+    bad_counter = (
+        (~F.col("_no_views") & F.col("viewcount").isNull())
+        | (~F.col("_no_likes") & F.col("likecount").isNull())
+        | (~F.col("_no_comments") & F.col("_comments").isNull())
     )
-
-
-def channel_reject_reason() -> Column:
-    """The first reason a landed channel row cannot be stored, NULL when it can."""
-    st = F.col("statistics")
-    missing = F.col("snippet.title").isNull() | st.isNull() | st["subscriberCount"].isNull() | st["videoCount"].isNull()
-    return (
-        F.when(F.col("id").isNull(), F.lit("missing_id"))
+    reason = (
+        F.when(F.col("video_id").isNull(), F.lit("missing_id"))
         .when(missing, F.lit("missing_field"))
-        .when(_bad_counter(st["subscriberCount"]) | _bad_counter(st["videoCount"]), F.lit("bad_counter"))
-        .when(timestamp_convert(F.col("snippet.publishedAt")).isNull(), F.lit("bad_timestamp"))
+        .when(bad_counter, F.lit("bad_counter"))
+        .when(F.col("video_duration").isNull(), F.lit("bad_duration"))
+        .when(F.col("published_at").isNull(), F.lit("bad_timestamp"))
     )
+    comments = F.when(F.col("_no_comments"), F.lit(0).cast("bigint")).otherwise(F.col("_comments"))
+    out = p.withColumn("commentcount", comments).withColumn("reject_reason", reason)
+    return out.select(*VIDEO_FLAT_COLUMNS, "reject_reason")
 
 
-def video_rows_with_reason(videos: DataFrame, n: int = DESCRIPTION_CHARS) -> DataFrame:
-    """Flattened video rows with a ``reject_reason`` column (NULL for storable rows), in one pass."""
-    r = unique_responses(videos)
-    return r.select("response_id", "batch_id", "fetched_at", *_video_columns(r, n), video_reject_reason().alias("reject_reason"))
+def videos_flatten(videos: DataFrame, n: int = DESCRIPTION_CHARS) -> DataFrame:
+    """Landed video details to the eleven typed staging columns, plus run and fetch time."""
+    return video_rows_with_reason(videos, n).drop("reject_reason")
 
 
 def channel_rows_with_reason(channels: DataFrame) -> DataFrame:
-    """Flattened channel rows with a ``reject_reason`` column (NULL for storable rows)."""
+    """Flattened channel rows with a ``reject_reason`` column (NULL for storable rows).
+
+    Reasons, first that applies: missing_field (title, subscriber or video count), bad_counter,
+    bad_timestamp. The description is kept whole.
+    """
     r = unique_responses(channels)
-    return r.select(
+    st = F.col("statistics")
+    p = r.select(
         "response_id",
         "batch_id",
         "fetched_at",
         F.col("id").alias("channel_id"),
         F.col("snippet.title").alias("channel_title"),
         F.col("snippet.description").alias("channel_description"),
-        counter_cast(F.col("statistics.subscriberCount")).alias("subscriber_count"),
-        counter_cast(F.col("statistics.videoCount")).alias("video_count"),
+        counter_cast(st["subscriberCount"]).alias("subscriber_count"),
+        counter_cast(st["videoCount"]).alias("video_count"),
         timestamp_convert(F.col("snippet.publishedAt")).alias("published_at"),
-        channel_reject_reason().alias("reject_reason"),
+        (st.isNull() | st["subscriberCount"].isNull() | st["videoCount"].isNull()).alias("_no_counts"),
     )
+    reason = (
+        F.when(F.col("channel_id").isNull(), F.lit("missing_id"))
+        .when(F.col("channel_title").isNull() | F.col("_no_counts"), F.lit("missing_field"))
+        .when(F.col("subscriber_count").isNull() | F.col("video_count").isNull(), F.lit("bad_counter"))
+        .when(F.col("published_at").isNull(), F.lit("bad_timestamp"))
+    )
+    return p.withColumn("reject_reason", reason).drop("_no_counts")
+
+
+def channels_flatten(channels: DataFrame) -> DataFrame:
+    """Landed channel details to six typed staging columns; the description is kept whole."""
+    return channel_rows_with_reason(channels).drop("reject_reason")
 
 
 def staging_rejects(videos: DataFrame, channels: DataFrame) -> DataFrame:

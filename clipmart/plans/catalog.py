@@ -520,3 +520,75 @@ def staging_append(spark, data_dir):
     return store.read_staging("videos").select(
         "batch_id", "video_id", "video_title", "default_audio_language", "viewcount", "commentcount", "video_duration", "tags"
     )
+
+
+# ---- streaming -------------------------------------------------------------------------------
+
+
+def _stream_paths(data_dir: str) -> dict[str, tuple[str, str]]:
+    base = data_dir.rstrip("/")
+    return {n: (base, f"{n}.parquet") for n in ("search_responses", "video_responses", "channel_responses")}
+
+
+def stream_responses_to_staging(spark, data_dir):
+    from clipmart.streaming import streams
+
+    c = _ctx(spark, data_dir)
+    root = work_dir(spark, "stream")
+    store = MartStore(spark, f"{root}/store")
+    streams.responses_to_staging(spark, c.landed, _stream_paths(data_dir), store, f"{root}/_checkpoint")
+    return store.read_staging("videos").select("batch_id", "video_id", "video_title", "channel_id", "viewcount", "likecount")
+
+
+def stream_staging_to_mart(spark, data_dir):
+    from clipmart.streaming import streams
+
+    c = _ctx(spark, data_dir)
+    root = work_dir(spark, "stream")
+    store = MartStore(spark, f"{root}/store")
+    streams.responses_to_staging(spark, c.landed, _stream_paths(data_dir), store, f"{root}/_checkpoint_extract")
+    streams.staging_to_mart(spark, store, f"{root}/_checkpoint_load")
+    return store.public("dim_channel")
+
+
+def stream_hits_per_topic_hourly(spark, data_dir):
+    from clipmart.streaming import streams
+
+    root = work_dir(spark, "stream")
+    streams.hits_per_topic_hourly(spark, _stream_paths(data_dir)["search_responses"], f"{root}/hourly", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/hourly")
+
+
+def stream_dedup_responses(spark, data_dir):
+    from clipmart.streaming import streams
+
+    root = work_dir(spark, "stream")
+    streams.dedup_video_responses(spark, _stream_paths(data_dir)["video_responses"], f"{root}/unique", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/unique").select("response_id", "batch_id", "fetched_at", "id")
+
+
+# ---- relational storage ----------------------------------------------------------------------
+
+DERBY_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def jdbc_roundtrip(spark, data_dir):
+    """Stage the videos, write them and the channel dimension over JDBC, and read the videos back.
+
+    The database here is an embedded in-memory Derby inside this Spark process (no server), which
+    only a single-JVM session can see; on a cluster pass a shared database URL to ``jdbc``.
+    """
+    import uuid
+
+    from clipmart.sources import jdbc
+
+    c = _ctx(spark, data_dir)
+    url = f"jdbc:derby:memory:clipmart_{uuid.uuid4().hex[:8]};create=true"
+    staged = c.ex.videos
+    jdbc.write_table(staged, url, "STAGING_VIDEOS", mode="overwrite", properties=DERBY_DRIVER)
+    jdbc.write_table(mart.latest_channels(c.ex.channels).select("channel_id", "channel_title", "channel_description"),
+                     url, "DIM_CHANNEL", mode="overwrite", properties=DERBY_DRIVER)
+    bounds = staged.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return jdbc.read_table(
+        spark, url, "STAGING_VIDEOS", schemas.STAGE_VIDEOS, "BATCH_ID", bounds[0], bounds[1], 8, DERBY_DRIVER
+    )

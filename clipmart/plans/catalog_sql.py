@@ -673,6 +673,22 @@ STAGING_APPEND = _q(
     "SELECT batch_id, video_id, video_title, default_audio_language, viewcount, commentcount, video_duration, tags FROM stage_videos"
 )
 
+STREAM_RESPONSES_TO_STAGING = _q("SELECT batch_id, video_id, video_title, channel_id, viewcount, likecount FROM stage_videos")
+
+STREAM_STAGING_TO_MART = LOAD_DIM_CHANNEL
+
+STREAM_HITS_PER_TOPIC_HOURLY = _q(
+    """
+SELECT date_trunc('hour', {requested}) AS window_start, query, count(*) AS answers,
+       sum(CASE WHEN items IS NULL THEN 0 ELSE len(items) END) AS hits
+FROM sr GROUP BY 1, 2
+""".format(requested=_utc("requested_at"))
+)
+
+STREAM_DEDUP_RESPONSES = "SELECT DISTINCT response_id, batch_id, fetched_at, id FROM video_responses"
+
+JDBC_ROUNDTRIP = STAGE_VIDEOS
+
 # Query name -> reference SQL, for the queries one statement can state.
 REFERENCE_SQL = {
     "topic_list": TOPIC_LIST,
@@ -746,4 +762,9 @@ REFERENCE_SQL = {
     "incremental_run": INCREMENTAL_RUN,
     "resume_after_stop": RESUME_AFTER_STOP,
     "staging_append": STAGING_APPEND,
+    "stream_responses_to_staging": STREAM_RESPONSES_TO_STAGING,
+    "stream_staging_to_mart": STREAM_STAGING_TO_MART,
+    "stream_hits_per_topic_hourly": STREAM_HITS_PER_TOPIC_HOURLY,
+    "stream_dedup_responses": STREAM_DEDUP_RESPONSES,
+    "jdbc_roundtrip": JDBC_ROUNDTRIP,
 }
