@@ -96,27 +96,38 @@ def mart_refresh(
     store: MartStore,
     runs=None,
     load_date: _dt.date | None = None,
+    rebuild_from: int | None = None,
 ) -> RefreshReport:
-    """Apply staged runs to the mart: those after the last applied run, or ``runs`` if given.
+    """Apply staged runs to the mart, in the original task order, then check integrity.
 
-    Tables are written in the original task order and each dimension is read back before a later
-    table uses its keys. Re-applying a run supersedes the commits from that run on, so a retry or
-    a redo gives the same mart as an uninterrupted history.
+    By default the runs after the last applied one are applied, or ``runs`` if given, on top of
+    the current mart; applying a run again, or no run, inserts and updates nothing. With
+    ``rebuild_from`` the mart is taken as it was before that run and every staged run from it on
+    is applied again, so a run redone after later ones gives the mart of an uninterrupted history.
+    Each dimension is read back before a later table uses its keys.
     """
-    staged_runs = store.staged_runs()
-    last = store.last_applied()
-    if runs is None:
-        pending_ids = [b for b in _run_ids(staged_runs) if last is None or b > last]
+    staged_ids = _run_ids(store.staged_runs())
+    chain = store.committed()
+    last = chain[-1][1] if chain else None
+    if rebuild_from is not None:
+        before = [a for a, lb in chain if lb < rebuild_from]
+        base_last = max([lb for _, lb in chain if lb < rebuild_from], default=None)
+        # Everything after the base is applied again, also runs of a commit that spanned the redone run.
+        pending_ids = [b for b in staged_ids if base_last is None or b > base_last]
     else:
-        pending_ids = sorted({int(b) for b in (runs if not isinstance(runs, DataFrame) else _run_ids(runs))})
+        if runs is None:
+            pending_ids = [b for b in staged_ids if last is None or b > last]
+        else:
+            pending_ids = sorted({int(b) for b in (runs if not isinstance(runs, DataFrame) else _run_ids(runs))})
+        before = [a for a, _ in chain]
+        base_last = last
     attempt = store.new_attempt()
     if not pending_ids:
         empty = spark.createDataFrame([], "batch_id long, table_name string, inserted long, updated long")
         return RefreshReport(empty, constraint_violations(store.current(), store.run_log()), attempt)
 
-    first, upto = pending_ids[0], pending_ids[-1]
-    # Runs from ``first`` on are (re)applied onto the mart as it was before ``first``.
-    before = [a for a, lb in store.committed() if lb < first]
+    upto = max(pending_ids[-1], base_last or pending_ids[-1])
+    first_new = pending_ids[0] if base_last is None else base_last + 1
     current = m.Mart({n: store.read_mart(n, before) for n in schemas.MART_TABLES})
     pending = _runs_frame(spark, pending_ids)
     upto_cond = F.col("batch_id") <= F.lit(upto)
@@ -126,13 +137,17 @@ def mart_refresh(
         queries=store.read_staging("queries").where(upto_cond),
     )
     pending_channels = staged.channels.join(F.broadcast(pending), "batch_id", "left_semi")
+    # A channel of the pending runs takes its latest staged version among all applied runs, so
+    # applying an older run again never reverts a newer title.
+    channel_rows = staged.channels.join(pending_channels.select("channel_id").distinct(), "channel_id", "left_semi")
+    new_channel_rows = pending_channels.where(F.col("batch_id") >= F.lit(first_new))
     written = before + [attempt]
 
     def visible(name: str) -> DataFrame:
         return store.read_mart(name, written)
 
     # channels
-    store.write_mart("dim_channel", m.load_dim_channel(pending_channels, current["dim_channel"]), attempt)
+    store.write_mart("dim_channel", m.load_dim_channel(channel_rows, current["dim_channel"]), attempt)
     # channel days, then video days
     store.write_mart("dim_date", m.new_dates(staged.channels, staged.videos, current["dim_date"]), attempt)
     # languages and topics
@@ -151,13 +166,13 @@ def mart_refresh(
         attempt,
     )
     if store.channel_facts == "replace":
-        cf = m.replaced_channel_facts(pending_channels, visible("dim_date"), current["fact_channel_stat"], load_date)
+        cf = m.replaced_channel_facts(channel_rows, visible("dim_date"), current["fact_channel_stat"], load_date)
     else:
         cf = m.new_channel_facts(staged.channels, visible("dim_date"), current["fact_channel_stat"], load_date)
     store.write_mart("fact_channel_stat", cf, attempt)
-    store.commit(attempt, first, upto)
+    store.commit(attempt, first_new, upto)
 
-    counts = _refresh_counts(store, attempt, pending, pending_channels, current["dim_channel"])
+    counts = _refresh_counts(store, attempt, pending, new_channel_rows, current["dim_channel"])
     nxt = store.current()
     return RefreshReport(counts, constraint_violations(nxt, store.run_log()), attempt)
 
@@ -282,7 +297,6 @@ def resume_after_stop(
     to_log = redo.select(F.col("batch_id").alias("run_id"), "start_date")
     log = store.run_log().unionByName(to_log)
     extract_to_staging(spark, landed, store, runs=ids, run_log=log)
-    later = [b for b in _run_ids(store.staged_runs()) if b >= ids[0]]
-    mart_refresh(spark, store, runs=later, load_date=load_date)
+    mart_refresh(spark, store, load_date=load_date, rebuild_from=ids[0])
     store.log_runs(to_log)
     return todo

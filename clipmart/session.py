@@ -25,7 +25,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "clipmart") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "clipmart", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session for tests and timing; on a cluster use the cluster's own session."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -35,6 +37,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "clipm
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.checkpoint.dir", checkpoint_dir or tempfile.mkdtemp(prefix="clipmart-ckpt-"))
     )
     for k, v in JOB_CONF.items():
         builder = builder.config(k, v)
@@ -45,18 +48,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "clipm
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, taking a fresh local one only when none is set."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the session names; a fresh local one only when none is set."""
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="clipmart-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder for one job's tables."""
     import uuid
 
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -5,7 +5,8 @@
   staging partitions. Rewriting a run's partitions is idempotent, so replaying an epoch after a
   restart neither loses nor repeats rows.
 * ``staging_to_mart`` - the staged videos are read as a stream; each micro-batch applies its runs
-  (and any later runs already applied, so arrival order cannot break run order) to the mart.
+  to the mart (a run arriving after later ones re-applies from it, so arrival order cannot break
+  run order, and a replayed epoch inserts nothing twice).
 * ``hits_per_topic_hourly`` - repeated landings of an answer are dropped by ``response_id``, then
   answers and hits are counted per topic in hourly windows of request time, no row dropped as late.
 * ``dedup_video_responses`` - drops repeated video-detail landings within an event-time watermark
@@ -84,10 +85,12 @@ def staging_to_mart(spark: SparkSession, store: MartStore, checkpoint: str):
         runs = _run_ids(batch)
         if not runs:
             return
-        staged = _run_ids(store.staged_runs())
         last = store.last_applied()
-        start = min(runs) if last is None else min(min(runs), last + 1)
-        jobs.mart_refresh(spark, store, runs=[b for b in staged if b >= start])
+        if last is not None and min(runs) <= last:
+            # A run arrived after later ones were applied: re-apply from it to keep run order.
+            jobs.mart_refresh(spark, store, rebuild_from=min(runs))
+        else:
+            jobs.mart_refresh(spark, store, runs=runs)
 
     q = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
