@@ -123,6 +123,20 @@ def new_dates(staged_channels: DataFrame, staged_videos: DataFrame, current_dim:
     return keyed.select("date_id", *date_parts(ts), LB)
 
 
+def channel_days(staged_channels: DataFrame, staged_videos: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Rows of the date dimension that were added for a channel's creation day.
+
+    In each run channel days are keyed before video days, so a day first staged in a run as a
+    channel's creation day belongs to the channel pass of the date load.
+    """
+    ch = staged_channels.where(F.col("published_at").isNotNull()).select("batch_id", F.to_date("published_at").alias("date"))
+    vi = staged_videos.where(F.col("published_at").isNotNull()).select("batch_id", F.to_date("published_at").alias("date"))
+    first_ch = ch.groupBy("date").agg(F.min("batch_id").alias("_c"))
+    first_vi = vi.groupBy("date").agg(F.min("batch_id").alias("_v"))
+    days = first_ch.join(first_vi, "date", "left").where(F.col("_v").isNull() | (F.col("_c") <= F.col("_v"))).select("date")
+    return dim_date.join(days, "date", "left_semi")
+
+
 def new_languages(staged_videos: DataFrame, current_dim: DataFrame) -> DataFrame:
     """Unseen default audio languages, NULL as one member, keyed per run in order, NULL first."""
     members = staged_videos.groupBy("default_audio_language").agg(F.min("batch_id").alias(LB))

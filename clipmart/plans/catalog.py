@@ -344,6 +344,23 @@ def load_dim_date(spark, data_dir):
     return _ctx(spark, data_dir).mart("dim_date")
 
 
+def load_dim_date_channels(spark, data_dir):
+    """The date dimension's rows keyed in the channel pass of the date load (channel creation days)."""
+    c = _ctx(spark, data_dir)
+    s = c.store
+    return mart.channel_days(s.read_staging("channels"), s.read_staging("videos"), c.mart("dim_date"))
+
+
+def distinct_members(spark, data_dir):
+    """Distinct members of the language and topic dimensions with the run that first staged each."""
+    ex = _ctx(spark, data_dir).ex
+    langs = ex.videos.groupBy(F.col("default_audio_language").alias("member")).agg(F.min("batch_id").alias("first_batch"))
+    topics = ex.pairs.groupBy(F.col("query").alias("member")).agg(F.min("batch_id").alias("first_batch"))
+    return langs.select(F.lit("language").alias("dimension"), "member", "first_batch").unionByName(
+        topics.select(F.lit("topic").alias("dimension"), "member", "first_batch")
+    )
+
+
 def load_dim_language(spark, data_dir):
     return _ctx(spark, data_dir).mart("dim_language")
 

@@ -171,7 +171,8 @@ day_grp AS (
 ),
 dim_date AS (
   SELECT CAST(row_number() OVER (ORDER BY b, grp, date) AS INTEGER) AS date_id, date,
-         CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day, b AS added_batch
+         CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day, b AS added_batch,
+         grp
   FROM day_grp
 ),
 lang_first AS (SELECT default_audio_language, min(batch_id) AS b FROM stage_videos GROUP BY default_audio_language),
@@ -689,6 +690,16 @@ STREAM_DEDUP_RESPONSES = "SELECT DISTINCT response_id, batch_id, fetched_at, id
 
 JDBC_ROUNDTRIP = STAGE_VIDEOS
 
+LOAD_DIM_DATE_CHANNELS = _q("SELECT date_id, date, year, month, day FROM dim_date WHERE grp = 0", mart=True)
+
+DISTINCT_MEMBERS = _q(
+    """
+SELECT 'language' AS dimension, default_audio_language AS member, min(batch_id) AS first_batch FROM stage_videos GROUP BY 2
+UNION ALL
+SELECT 'topic', query, min(batch_id) FROM pairs GROUP BY 2
+"""
+)
+
 # Query name -> reference SQL, for the queries one statement can state.
 REFERENCE_SQL = {
     "topic_list": TOPIC_LIST,
@@ -741,6 +752,8 @@ REFERENCE_SQL = {
     "channel_reach": CHANNEL_REACH,
     "load_dim_channel": LOAD_DIM_CHANNEL,
     "load_dim_date": LOAD_DIM_DATE,
+    "load_dim_date_channels": LOAD_DIM_DATE_CHANNELS,
+    "distinct_members": DISTINCT_MEMBERS,
     "load_dim_language": LOAD_DIM_LANGUAGE,
     "load_dim_query": LOAD_DIM_QUERY,
     "load_dim_video": LOAD_DIM_VIDEO,

@@ -54,7 +54,8 @@ def extract_to_staging(
 
     Rewriting a run replaces only its own partitions, so a retry never duplicates staged rows.
     """
-    scoped = landed if runs is None else landed.only_runs(runs if not isinstance(runs, DataFrame) else _run_ids(runs))
+    run_ids = None if runs is None else (runs if not isinstance(runs, DataFrame) else _run_ids(runs))
+    scoped = landed if run_ids is None else landed.only_runs(run_ids)
     ex = extract(scoped, run_log=run_log)
     # The gated hits feed all three staging tables; keep them for the job instead of recomputing
     # discovery per table. Staged channels are derived from the staged videos as written.
@@ -63,8 +64,9 @@ def extract_to_staging(
         ex = extract(scoped, run_log=run_log, gated=gated)
         store.write_staging("queries", ex.pairs)
         store.write_staging("videos", ex.videos)
-        ids = F.col("batch_id").isin(_run_ids(ex.wanted_videos))
-        written = store.read_staging("videos").where(ids)
+        written = store.read_staging("videos")
+        if run_ids is not None:
+            written = written.where(F.col("batch_id").isin(sorted({int(b) for b in run_ids})))
         store.write_staging("channels", stage_channels(scoped.channels, written))
         store.write_staging("rejects", ex.rejects)
     finally:
