@@ -130,10 +130,12 @@ def channels_flatten(channels: DataFrame) -> DataFrame:
     return channel_rows_with_reason(channels).drop("reject_reason")
 
 
-def staging_rejects(videos: DataFrame, channels: DataFrame) -> DataFrame:
+def staging_rejects(
+    videos: DataFrame, channels: DataFrame, flat_videos: DataFrame | None = None, flat_channels: DataFrame | None = None
+) -> DataFrame:
     """Landed video and channel rows that cannot be stored, one per response with its first reason."""
-    v = video_rows_with_reason(videos).where(F.col("reject_reason").isNotNull())
-    c = channel_rows_with_reason(channels).where(F.col("reject_reason").isNotNull())
+    v = (video_rows_with_reason(videos) if flat_videos is None else flat_videos).where(F.col("reject_reason").isNotNull())
+    c = (channel_rows_with_reason(channels) if flat_channels is None else flat_channels).where(F.col("reject_reason").isNotNull())
     return v.select(
         F.lit("videos").alias("source"), "response_id", "batch_id", F.col("video_id").alias("id"), F.col("reject_reason").alias("reason")
     ).unionByName(
@@ -155,9 +157,14 @@ def valid_channels(channels: DataFrame) -> DataFrame:
     return channel_rows_with_reason(channels).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def stage_videos(videos: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Valid details of the wanted (run, video) pairs, one per pair: latest fetch, ties to larger ID."""
-    rows = valid_videos(videos).join(wanted.select("batch_id", "video_id"), on=["batch_id", "video_id"], how="left_semi")
+def stage_videos(videos: DataFrame, wanted: DataFrame, flattened: DataFrame | None = None) -> DataFrame:
+    """Valid details of the wanted (run, video) pairs, one per pair: latest fetch, ties to larger ID.
+
+    ``flattened`` may pass in ``video_rows_with_reason(videos)`` already computed by the caller.
+    """
+    rows = video_rows_with_reason(videos) if flattened is None else flattened
+    rows = rows.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    rows = rows.join(wanted.select("batch_id", "video_id"), on=["batch_id", "video_id"], how="left_semi")
     picked = pick_per_key(rows, ["batch_id", "video_id"], ["fetched_at", "response_id"], latest=True)
     return picked.select(*VIDEO_STAGE_COLUMNS)
 
@@ -167,10 +174,12 @@ def distinct_channel_ids(staged_videos: DataFrame) -> DataFrame:
     return staged_videos.groupBy("batch_id", "channel_id").agg(F.count(F.lit(1)).alias("videos"))
 
 
-def stage_channels(channels: DataFrame, staged_videos: DataFrame) -> DataFrame:
+def stage_channels(channels: DataFrame, staged_videos: DataFrame, flattened: DataFrame | None = None) -> DataFrame:
     """Valid details of the channels of each run's staged videos, one per run and channel."""
     wanted = staged_videos.select("batch_id", "channel_id").distinct()
-    rows = valid_channels(channels).join(wanted, on=["batch_id", "channel_id"], how="left_semi")
+    rows = channel_rows_with_reason(channels) if flattened is None else flattened
+    rows = rows.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    rows = rows.join(wanted, on=["batch_id", "channel_id"], how="left_semi")
     picked = pick_per_key(rows, ["batch_id", "channel_id"], ["fetched_at", "response_id"], latest=True)
     return picked.select(*CHANNEL_STAGE_COLUMNS)
 

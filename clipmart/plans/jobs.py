@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from clipmart import schemas
 from clipmart.operators import mart as m
 from clipmart.operators.quality import constraint_violations
-from clipmart.operators.staging import stage_channels
+from clipmart.operators.staging import (
+    channel_rows_with_reason,
+    stage_channels,
+    stage_videos,
+    staging_rejects,
+    video_rows_with_reason,
+)
 from clipmart.plans.extract import Extraction, extract
 from clipmart.sources.landed import Landed, landed_batches
 from clipmart.sources.store import MartStore
@@ -57,20 +63,25 @@ def extract_to_staging(
     run_ids = None if runs is None else (runs if not isinstance(runs, DataFrame) else _run_ids(runs))
     scoped = landed if run_ids is None else landed.only_runs(run_ids)
     ex = extract(scoped, run_log=run_log)
-    # The gated hits feed all three staging tables; keep them for the job instead of recomputing
-    # discovery per table. Staged channels are derived from the staged videos as written.
-    gated = ex.gated.persist(StorageLevel.MEMORY_AND_DISK)
+    # The gated hits feed all three staging tables and the parsed details feed staging and the
+    # rejects; keep them for the job instead of recomputing per table. Staged channels are derived
+    # from the staged videos as written.
+    level = StorageLevel.MEMORY_AND_DISK
+    gated = ex.gated.persist(level)
+    flat_videos = video_rows_with_reason(scoped.videos).persist(level)
+    flat_channels = channel_rows_with_reason(scoped.channels).persist(level)
     try:
         ex = extract(scoped, run_log=run_log, gated=gated)
         store.write_staging("queries", ex.pairs)
-        store.write_staging("videos", ex.videos)
+        store.write_staging("videos", stage_videos(scoped.videos, ex.wanted_videos, flat_videos))
         written = store.read_staging("videos")
         if run_ids is not None:
             written = written.where(F.col("batch_id").isin(sorted({int(b) for b in run_ids})))
-        store.write_staging("channels", stage_channels(scoped.channels, written))
-        store.write_staging("rejects", ex.rejects)
+        store.write_staging("channels", stage_channels(scoped.channels, written, flat_channels))
+        store.write_staging("rejects", staging_rejects(scoped.videos, scoped.channels, flat_videos, flat_channels))
     finally:
-        gated.unpersist()
+        for df in (gated, flat_videos, flat_channels):
+            df.unpersist()
     return ex
 
 
