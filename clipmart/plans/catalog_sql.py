@@ -220,7 +220,10 @@ def _q(body: str, mart: bool = False) -> str:
 
 TOPIC_LIST = "SELECT DISTINCT query FROM topics WHERE query IS NOT NULL"
 
-SEARCH_HITS_FLATTEN = _q("SELECT response_id, rank, batch_id, query, requested_at, type, event_type, kind, video_id, channel_id, published_at FROM all_hits")
+SEARCH_HITS_FLATTEN = _q(
+    "SELECT response_id, rank, batch_id, query, timezone('UTC', requested_at) AS requested_at, type, event_type, kind, video_id,"
+    " channel_id, published_at FROM all_hits"
+)
 
 SEARCH_SCOPE_FILTER = _q("SELECT * FROM scope_hits")
 
@@ -310,12 +313,14 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM scope_hits)
 )
 
 VIDEOS_FLATTEN = _q(
-    "SELECT response_id, batch_id, fetched_at, video_id, video_title, video_description, default_audio_language, published_at,"
+    "SELECT response_id, batch_id, timezone('UTC', fetched_at) AS fetched_at, video_id, video_title, video_description,"
+    " default_audio_language, published_at,"
     " channel_id, viewcount, likecount, commentcount, video_duration, tags FROM vflat"
 )
 
 CHANNELS_FLATTEN = _q(
-    "SELECT response_id, batch_id, fetched_at, channel_id, channel_title, channel_description, subscriber_count, video_count,"
+    "SELECT response_id, batch_id, timezone('UTC', fetched_at) AS fetched_at, channel_id, channel_title, channel_description,"
+    " subscriber_count, video_count,"
     " published_at FROM cflat"
 )
 
@@ -409,11 +414,14 @@ def _with_extra(extra: str, body: str, mart: bool = False) -> str:
     return "WITH " + BASE + ("," + MART if mart else "") + extra + body
 
 
-VIDEO_STAT_SNAPSHOTS = _with_extra(_SNAP_V, "SELECT * FROM vsnap")
+VIDEO_STAT_SNAPSHOTS = _with_extra(
+    _SNAP_V,
+    "SELECT video_id, batch_id, timezone('UTC', fetched_at) AS fetched_at, viewcount, likecount, commentcount FROM vsnap",
+)
 
 CHANNEL_STAT_SNAPSHOTS = _q(
     """
-SELECT channel_id, batch_id, fetched_at, subscriber_count, video_count FROM (
+SELECT channel_id, batch_id, timezone('UTC', fetched_at) AS fetched_at, subscriber_count, video_count FROM (
   SELECT *, row_number() OVER (PARTITION BY channel_id, batch_id ORDER BY fetched_at DESC, response_id DESC) AS rn
   FROM cflat WHERE reason IS NULL) WHERE rn = 1
 """
@@ -558,7 +566,7 @@ FROM stage_channels s LEFT JOIN dim_date d ON d.date = CAST(s.published_at AS DA
 
 MART_VIEWS_BY_TOPIC_YEAR = _q(
     """
-SELECT q.query_text, d.year, count(DISTINCT f.video_id) AS videos, sum(f.viewcount) AS total_views
+SELECT q.query_text, d.year, count(DISTINCT f.video_id) AS videos, CAST(sum(f.viewcount) AS BIGINT) AS total_views
 FROM dim_video_query b JOIN dim_query q USING (query_id) JOIN fact_video_stat f USING (video_id) JOIN dim_date d USING (date_id)
 GROUP BY q.query_text, d.year
 """,
@@ -681,12 +689,12 @@ STREAM_STAGING_TO_MART = LOAD_DIM_CHANNEL
 STREAM_HITS_PER_TOPIC_HOURLY = _q(
     """
 SELECT date_trunc('hour', {requested}) AS window_start, query, count(*) AS answers,
-       sum(CASE WHEN items IS NULL THEN 0 ELSE len(items) END) AS hits
+       CAST(sum(CASE WHEN items IS NULL THEN 0 ELSE len(items) END) AS BIGINT) AS hits
 FROM sr GROUP BY 1, 2
 """.format(requested=_utc("requested_at"))
 )
 
-STREAM_DEDUP_RESPONSES = "SELECT DISTINCT response_id, batch_id, fetched_at, id FROM video_responses"
+STREAM_DEDUP_RESPONSES = "SELECT DISTINCT response_id, batch_id, timezone('UTC', fetched_at) AS fetched_at, id FROM video_responses"
 
 JDBC_ROUNDTRIP = STAGE_VIDEOS
 
