@@ -1,13 +1,16 @@
 """Connected groups of topics that share videos, by label propagation over the topic-video graph.
 
-Each round is two aggregates: a video takes the smallest label of its topics, a topic the smallest
-label of its videos. Labels start as the topic text, so a converged label is the smallest text of
-the component. Rounds stop when no label changes; the lineage is cut every few rounds with a
-checkpoint to the shared checkpoint folder.
+Each round a video takes the smallest label of its topics and a topic the smallest label of its
+videos; then every topic also takes the label of the topic its label names (pointer jumping),
+which shortens long chains quickly. Labels start as the topic text, so a converged label is the
+smallest text of the component. No topic-topic pairs are formed: every step is an aggregate
+over the topic-video links. Rounds stop when no label changes; lineage is cut every few rounds
+with a checkpoint to the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +18,29 @@ CHECKPOINT_EVERY = 4
 MAX_ROUNDS = 10_000
 
 
+def _round(links: DataFrame, labels: DataFrame) -> DataFrame:
+    video_label = links.join(labels, "query").groupBy("video_id").agg(F.min("label").alias("vl"))
+    proposed = links.join(video_label, "video_id").groupBy("query").agg(F.min("vl").alias("nl"))
+    step = labels.join(proposed, "query", "left").select(
+        "query", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
+    )
+    hop = step.select(F.col("query").alias("_q"), F.col("label").alias("_l"))
+    jumped = step.join(hop, step["label"] == hop["_q"], "left")
+    return jumped.select("query", "old", F.least("label", F.coalesce("_l", "label")).alias("label"))
+
+
 def topic_clusters(pairs: DataFrame) -> DataFrame:
     """One row per topic text: the smallest text of its cluster and the cluster's size."""
-    links = pairs.select("query", "video_id").distinct().cache()
+    links = pairs.select("query", "video_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     labels = links.select("query").distinct().withColumn("label", F.col("query"))
     rounds = 0
     while rounds < MAX_ROUNDS:
         rounds += 1
-        video_label = links.join(labels, "query").groupBy("video_id").agg(F.min("label").alias("vl"))
-        proposed = links.join(video_label, "video_id").groupBy("query").agg(F.min("vl").alias("nl"))
-        nxt = labels.join(proposed, "query", "left").select("query", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        if rounds % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.cache()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "query").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
+        nxt = _round(links, labels)
+        nxt = nxt.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = nxt.select("query", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    out = labels.join(sizes, "label").select("query", F.col("label").alias("cluster"), "size")
-    return out
+    return labels.join(sizes, "label").select("query", F.col("label").alias("cluster"), "size")
