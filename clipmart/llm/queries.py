@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmart.llm import bpe, language, pii
+from clipmart.llm import bpe, decontaminate, language, licences, page_text, pii
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +37,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(pii.listed(F.filter("found", lambda s: s["kind"].isin(base))).cast("binary"), 256).alias("base_sha256"),
         pii.listed(F.col("found")).alias("spans"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items' ids and coverage."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = decontaminate.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where(F.size("leaks") > 0)
+    return found.select("doc_id", F.transform("leaks", lambda x: x["item_id"]).alias("item_ids"), F.array_max(F.transform("leaks", lambda x: x["coverage"])).alias("coverage"), "leaks")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or reproduced in documents, one row for each passage."""
+    found = licences.scan(documents(spark, data_dir).select("doc_id", "text")).select("doc_id", "licences")
+    return found.select("doc_id", F.inline("licences"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract(spark.read.parquet(f"{data_dir}/pages.parquet"))
