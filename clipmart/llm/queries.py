@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmart.llm import bpe, decontaminate, language, licences, page_text, pii
+from clipmart.llm import bpe, decontaminate, language, licences, page_text, pii, vectors
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,8 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of near-equal embeddings, one row for each vector."""
+    return vectors.near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
