@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmart.llm import bpe, decontaminate, language, licences, page_text, pii, vectors
+from clipmart.llm import bpe, decontaminate, language, licences, ngram_join, page_text, pii, vectors
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of near-equal embeddings, one row for each vector."""
     return vectors.near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents with similar sets of word shingles, one row for each document."""
+    return ngram_join.near_duplicates(documents(spark, data_dir))
