@@ -223,3 +223,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     profile = profile.join(groups, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
     lowest = profile.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return profile.join(lowest, "component", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of docs without those that link to a document of a lower id. Rows that share an id count as one
+    document, of which one row stays; rows without an id all stay."""
+    kept = near_duplicates(docs, doc_id, text).where("component_id = doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = docs.where(F.col(doc_id).isNotNull()).join(kept, F.col(doc_id) == F.col("kept_id")).drop("kept_id")
+    return rows.dropDuplicates([doc_id]).union(docs.where(F.col(doc_id).isNull()))

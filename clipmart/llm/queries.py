@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmart.llm import bpe, decontaminate, language, licences, ngram_join, page_text, pii, vectors
+from clipmart.llm import bpe, decontaminate, language, licences, line_dedup, ngram_join, page_text, pii, vectors
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents with similar sets of word shingles, one row for each document."""
     return ngram_join.near_duplicates(documents(spark, data_dir))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of all documents that repeat an earlier line, or differ from one in a single word."""
+    return line_dedup.repeated_lines(documents(spark, data_dir)).select("doc_id", "n", "near")
