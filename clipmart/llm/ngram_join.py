@@ -12,8 +12,7 @@ are then compared with each other.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmart.llm.arrowtext import mix, shingle_hashes, slices, word_hashes
+from clipmart.llm.cell_tables import SIZE, add_cells, cells_of, marked, merge_tables, table_rows
 from clipmart.llm.components import components
 
 SHINGLE_WORDS = 5
 PERCENT = 75  # least Jaccard coefficient
 MOST_MATCHES = 3
-PARTS, CELLS = 64, 1 << 16  # tables of PARTS x CELLS cells, whatever the number of documents
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,65 +45,22 @@ def signatures(values: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.nd
     return mix(sums[starts + sizes] - sums[starts] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _cells(values: np.ndarray) -> np.ndarray:
-    return (values & np.uint64(PARTS * CELLS - 1)).astype(np.int64)
-
-
-def _table_rows(table: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    for part, cells in enumerate(table.reshape(PARTS, CELLS)):
-        if cells.any():
-            yield part, zlib.compress(cells.tobytes(), 1)
-
-
-def _merge_tables(rows: DataFrame, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """One table of fixed size from the tasks' tables of 16-bit cells, merged in two steps on the cluster."""
-
-    def merge(group: pa.Table) -> pa.Table:
-        cells = np.zeros(CELLS, np.uint16)
-        for x in group.column("cells"):
-            cells = join(cells, np.frombuffer(zlib.decompress(x.as_py()), np.uint16))
-        return pa.table([group.column("part")[:1], pa.array([zlib.compress(cells.tobytes(), 1)], pa.binary())], names=["part", "cells"])
-
-    some = rows.withColumn("some", F.pmod(F.xxhash64("cells"), F.lit(PARTS))).groupBy("part", "some").applyInArrow(merge, "part int, cells binary")
-    table = np.zeros((PARTS, CELLS), np.uint16)
-    for row in some.groupBy("part").applyInArrow(merge, "part int, cells binary").collect():
-        table[row["part"]] = np.frombuffer(zlib.decompress(row["cells"]), np.uint16)
-    return table.ravel()
-
-
-def _sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.minimum(a.astype(np.uint32) + b, 65535).astype(np.uint16)
-
-
-def marked(values: DataFrame) -> np.ndarray:
-    """A table of fixed size in which the cells of all values (one bigint column) are set."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(PARTS * CELLS, np.uint16)
-        for batch in batches:
-            table[_cells(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))] = 1
-        rows = [*_table_rows(table)]
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], names=["part", "cells"])
-
-    return _merge_tables(values.mapInArrow(run, "part int, cells binary"), np.maximum) > 0
-
-
 def _profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Set size and signature of every document, and how many documents have shingles of each cell."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, names = np.zeros(PARTS * CELLS, np.int64), ["doc_id", "size", "signature", "part", "cells"]
+        table, names = np.zeros(SIZE, np.int64), ["doc_id", "size", "signature", "part", "cells"]
         for batch in slices(batches, "text"):
             values, rows, sizes = shingle_sets(batch.column("text"))
-            table += np.bincount(_cells(values), minlength=len(table))
+            table += np.bincount(cells_of(values), minlength=len(table))
             none = pa.nulls(batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signatures(values, rows, sizes)), none.cast(pa.int32()), none.cast(pa.binary())], names=names)
-        rows = [*_table_rows(np.minimum(table, 65535).astype(np.uint16))]
+        rows = [*table_rows(np.minimum(table, 65535).astype(np.uint16))]
         none = pa.nulls(len(rows), pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], names=names)
 
     rows = docs.mapInArrow(run, "doc_id bigint, size bigint, signature bigint, part int, cells binary").checkpoint()
-    return rows.where("part is null").select("doc_id", "size", "signature"), _merge_tables(rows.where("part is not null").select("part", "cells"), _sum)
+    return rows.where("part is null").select("doc_id", "size", "signature"), merge_tables(rows.where("part is not null").select("part", "cells"), add_cells)
 
 
 def _prefixes(docs: DataFrame, frequency: np.ndarray, shared: np.ndarray | None) -> DataFrame:
@@ -125,7 +81,7 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, shared: np.ndarray | None)
                 known.add(owner)
             keep = new[rows]
             values, rows = values[keep], rows[keep]
-            often = frequency[_cells(values)].astype(np.int64)
+            often = frequency[cells_of(values)].astype(np.int64)
             order = np.lexsort((values, often, rows))
             values, often = values[order], often[order]
             sizes = np.where(new, sizes, 0)
@@ -139,7 +95,7 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, shared: np.ndarray | None)
             matches = np.minimum(matches, np.maximum((PERCENT * sizes + 99) // 100, 1))
             keep = place < (least + matches - 1)[rows]
             if shared is not None:
-                keep &= shared[_cells(values)]
+                keep &= shared[cells_of(values)] > 0
             at = rows[keep]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[keep].view(np.int64)), pa.array(owners[at]), pa.array(sizes[at].astype(np.int32)), pa.array(place[keep].astype(np.int32)), pa.array(matches[at].astype(np.int32))],
@@ -164,7 +120,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, profile: DataFrame) -> DataFram
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(table.value[_cells(batch.column("key").to_numpy().view(np.uint64))]))
+            batch = batch.filter(pa.array(table.value[cells_of(batch.column("key").to_numpy().view(np.uint64))] > 0))
             for part in slices([batch], "text"):
                 values, rows, sizes = shingle_sets(part.column("text"))
                 texts = [x.tobytes() for x in np.split(values, np.cumsum(sizes)[:-1])]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmart.llm import bpe, decontaminate, language, licences, line_dedup, ngram_join, page_text, pii, vectors
+from clipmart.llm import bpe, decontaminate, language, licences, line_dedup, ngram_join, page_text, passages, pii, vectors
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,9 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of all documents that repeat an earlier line, or differ from one in a single word."""
     return line_dedup.repeated_lines(documents(spark, data_dir)).select("doc_id", "n", "near")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere, as counts and a digest."""
+    kept = passages.without_repeats(documents(spark, data_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
