@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipmart.session import ensure_checkpoint_dir
+from clipmart.llm.storage import saved
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
@@ -18,12 +18,11 @@ def components(links: DataFrame) -> DataFrame:
     """`node` and the lowest node reachable from it, `component`, for every node of a link (columns a and b).
 
     Large-star and small-star steps take turns until the links are stars around their lowest nodes. Each turn is
-    checkpointed to the shared folder of the session, so a lost executor costs no earlier turn. Links with a null end,
+    written to the shared folder of the session, so a lost executor costs no earlier turn. Links with a null end,
     repeated links and links of a node to itself change nothing.
     """
-    ensure_checkpoint_dir(links.sparkSession)
     low, high = F.least("a", "b"), F.greatest("a", "b")
-    stars = links.where("a <> b").select(high.alias("node"), low.alias("other")).distinct().checkpoint()
+    stars = saved(links.where("a <> b").select(high.alias("node"), low.alias("other")).distinct(), "links")
     before = None
     while True:
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(20)"))).first()
@@ -34,6 +33,6 @@ def components(links: DataFrame) -> DataFrame:
         large = _lowest(both).where("other > node").select(F.col("other").alias("node"), F.least("low", "node").alias("other")).distinct()
         near = _lowest(large)
         small = near.where("other <> low").select(F.col("other").alias("node"), F.col("low").alias("other"))
-        stars = small.union(near.select("node", F.col("low").alias("other"))).distinct().checkpoint()
+        stars = saved(small.union(near.select("node", F.col("low").alias("other"))).distinct(), "links")
     found = stars.select("node", F.col("other").alias("component"))
     return found.union(found.select("component", "component").distinct())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipmart.session import ensure_checkpoint_dir
+from clipmart.llm.storage import saved
 
 NEAR_WORDS = 8  # shorter lines are only compared for equality
 
@@ -66,7 +66,6 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     equal ones. Rows with equal id and text are one document. Null ids come first. Null texts have no lines; blank lines
     are never repeats.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     lines = _lines(docs)
     firsts = lines.groupBy("hash").agg(F.min("at").alias("at"), F.count_if(F.lit(True)).alias("copies"))
@@ -76,7 +75,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("half")
     near = halves.join(shared, "half", "left_semi").select("hash").distinct()
     near = firsts.select("hash", "at").join(near, "hash", "left_semi")
-    near = long.join(near.hint("shuffle_hash"), ["hash", "at"]).dropDuplicates(["hash"]).select("hash", "at", words_of(F.col("line")).alias("words")).checkpoint()
+    near = saved(long.join(near.hint("shuffle_hash"), ["hash", "at"]).dropDuplicates(["hash"]).select("hash", "at", words_of(F.col("line")).alias("words")), "lines")
 
     keys = near.select("hash", "at", F.inline(variants(F.col("words"))))
     earliest = keys.groupBy("key", "cut").agg(F.min(F.struct("at", "hash")).alias("to"))
@@ -89,7 +88,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     # of each key the earliest line as it is and the earliest that lost a word
     pairs = keys.join(earliest.withColumnRenamed("cut", "to_cut"), "key").where("to.at < at and cut + to_cut > 0")
-    pairs = verified(pairs.select("hash", "at", "key", "cut", F.col("to.hash").alias("to"))).checkpoint()
+    pairs = saved(verified(pairs.select("hash", "at", "key", "cut", F.col("to.hash").alias("to"))), "lines")
     edited = pairs.where("edit").select("hash").distinct()
     # The same words in another order have equal keys too; lines that met only such ones are compared with the others.
     rest = pairs.where("not edit").join(edited, "hash", "left_anti").select("hash", "at", "key", "cut").distinct()

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmart.llm.arrowtext import mix, shingle_hashes, slices, word_hashes
-from clipmart.llm.cell_tables import SIZE, add_cells, cells_of, marked, merge_tables, table_rows
+from clipmart.llm.cell_tables import COUNTED, MARKED, add_counts, cells_of, marked, merge_tables, table_rows
 from clipmart.llm.components import components
+from clipmart.llm.storage import saved
 
 SHINGLE_WORDS = 5
 PERCENT = 75  # least Jaccard coefficient
@@ -49,18 +50,18 @@ def _profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Set size and signature of every document, and how many documents have shingles of each cell."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, names = np.zeros(SIZE, np.int64), ["doc_id", "size", "signature", "part", "cells"]
+        table, names = np.zeros(COUNTED, np.int64), ["doc_id", "size", "signature", "part", "cells"]
         for batch in slices(batches, "text"):
             values, rows, sizes = shingle_sets(batch.column("text"))
-            table += np.bincount(cells_of(values), minlength=len(table))
+            table += np.bincount(cells_of(values, COUNTED), minlength=COUNTED)
             none = pa.nulls(batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signatures(values, rows, sizes)), none.cast(pa.int32()), none.cast(pa.binary())], names=names)
         rows = [*table_rows(np.minimum(table, 65535).astype(np.uint16))]
         none = pa.nulls(len(rows), pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], names=names)
 
-    rows = docs.mapInArrow(run, "doc_id bigint, size bigint, signature bigint, part int, cells binary").checkpoint()
-    return rows.where("part is null").select("doc_id", "size", "signature"), merge_tables(rows.where("part is not null").select("part", "cells"), add_cells)
+    rows = saved(docs.mapInArrow(run, "doc_id bigint, size bigint, signature bigint, part int, cells binary"), "shingles")
+    return rows.where("part is null").select("doc_id", "size", "signature"), merge_tables(rows.where("part is not null").select("part", "cells"), add_counts, COUNTED, np.uint16)
 
 
 def _prefixes(docs: DataFrame, frequency: np.ndarray, shared: np.ndarray | None) -> DataFrame:
@@ -81,7 +82,7 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, shared: np.ndarray | None)
                 known.add(owner)
             keep = new[rows]
             values, rows = values[keep], rows[keep]
-            often = frequency[cells_of(values)].astype(np.int64)
+            often = frequency[cells_of(values, COUNTED)].astype(np.int64)
             order = np.lexsort((values, often, rows))
             values, often = values[order], often[order]
             sizes = np.where(new, sizes, 0)
@@ -95,7 +96,7 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, shared: np.ndarray | None)
             matches = np.minimum(matches, np.maximum((PERCENT * sizes + 99) // 100, 1))
             keep = place < (least + matches - 1)[rows]
             if shared is not None:
-                keep &= shared[cells_of(values)] > 0
+                keep &= shared[cells_of(values, MARKED)] > 0
             at = rows[keep]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[keep].view(np.int64)), pa.array(owners[at]), pa.array(sizes[at].astype(np.int32)), pa.array(place[keep].astype(np.int32)), pa.array(matches[at].astype(np.int32))],
@@ -113,14 +114,14 @@ def _can_link(a: str, b: str, matches: Column) -> Column:
 
 def _verified(pairs: DataFrame, docs: DataFrame, profile: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that reach the threshold. Only the texts of one document for each set are read again."""
-    pairs = pairs.checkpoint()
+    pairs = saved(pairs, "shingles")
     ends = pairs.select(F.col("a").alias("signature")).union(pairs.select("b")).distinct()
     wanted = marked(profile.join(ends, "signature").groupBy("signature").agg(F.min("doc_id").alias("doc_id")).select(F.xxhash64(F.coalesce("doc_id", F.lit(-1)))))
     table = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(table.value[cells_of(batch.column("key").to_numpy().view(np.uint64))] > 0))
+            batch = batch.filter(pa.array(table.value[cells_of(batch.column("key").to_numpy().view(np.uint64), MARKED)] > 0))
             for part in slices([batch], "text"):
                 values, rows, sizes = shingle_sets(part.column("text"))
                 texts = [x.tobytes() for x in np.split(values, np.cumsum(sizes)[:-1])]
@@ -138,9 +139,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, profile: DataFrame) -> DataFram
                 keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = sets.checkpoint()
+    sets = saved(sets, "shingles")
     sides = pairs.join(sets.select(F.col("signature").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("signature").alias("b"), F.col("shingles").alias("y")), "b")
-    return sides.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint").checkpoint()
+    return saved(sides.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "shingles")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -155,7 +156,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     profile, frequency = _profile(docs)
     profile = profile.withColumn("signature", F.when(F.col("size") > 0, F.col("signature")))
     tokens = _prefixes(docs, frequency, None).groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high"))
-    tokens = _prefixes(docs, frequency, marked(tokens.where("low <> high").select("token"))).checkpoint()
+    tokens = saved(_prefixes(docs, frequency, marked(tokens.where("low <> high").select("token"))), "shingles")
 
     center = F.min(F.struct((F.col("place") / F.col("size")).alias("before"), "set", "size", "place", "matches")).alias("c")
     centers = tokens.groupBy("token").agg(center, F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high").select("token", "c.*")
@@ -166,7 +167,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     groups = components(links)
     grouped = tokens.join(groups.select(F.col("node").alias("set"), "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     home = centers.select("token", "set").join(groups.select(F.col("node").alias("set"), "component"), "set", "left").select("token", F.coalesce("component", "set").alias("home"))
-    grouped = grouped.join(home, "token").checkpoint()
+    grouped = saved(grouped.join(home, "token"), "shingles")
     away = grouped.where("component <> home")
     apart = F.expr("x.component <> y.component and (x.set < y.set or y.component = y.home)")
     matches = F.least("x.matches", "y.matches")

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from clipmart.llm.arrowtext import SLICE_BYTES, gather, mix, powers, prefix_hashes, range_hashes, slices, text_bytes
 from clipmart.llm.cell_tables import cells_of, marked
-from clipmart.session import work_dir
+from clipmart.llm.storage import saved
 
 LENGTH = 200
 ANCHOR = 64
-MOST_TOGETHER = 512  # different surroundings of an anchor that are searched in one task; of more, windows are counted by hash
+MOST_TOGETHER = 1024  # different surroundings of an anchor that are searched in one task; of more, windows are counted by hash
 PLACE_BITS = 28
 
 
@@ -161,7 +161,7 @@ def _frames(docs: DataFrame, marks: np.ndarray | None) -> DataFrame:
             if table.value is None:
                 yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(content)], names=["anchor", "content"])
                 continue
-            mark = table.value[cells_of(anchor)]
+            mark = table.value[cells_of(anchor, len(table.value))]
             at = np.flatnonzero(mark)
             first, windows, mark = first[at], windows[at], mark[at]
             row = np.searchsorted(offsets, first, "right") - 1
@@ -223,9 +223,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # 1: equal frames only, 2: different ones too, 3: too many different ones for one task
     marks = marked(anchors.select("anchor", F.expr(f"if(contents > {MOST_TOGETHER}, 3, if(contents > 1, 2, 1))").alias("mark")))
 
-    folder = work_dir(docs.sparkSession, "passages")
-    _frames(rows.select("doc", "text"), marks).write.parquet(folder)
-    found = docs.sparkSession.read.parquet(folder)
+    found = saved(_frames(rows.select("doc", "text"), marks), "passages")
     whole = found.groupBy("content").agg(F.count("*").alias("copies"), F.first("windows").alias("high")).where("copies > 1").select("content", F.lit(0).alias("low"), "high")
     different = found.where("mark = 2").select("anchor", "content", "bytes").dropDuplicates(["anchor", "content"])
     parts = different.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated_in_part, "content bigint, low int, high int")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipmart.llm.components import components
+from clipmart.llm.storage import saved
 
 LEAST_COSINE = 0.95
 LEAST_SHARDS, SHARD_ROWS = 16, 32_768
@@ -183,7 +184,7 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE, vec_id: str
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("v"))
     sound = F.expr("size(v) > 0 and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(v, x -> x <> 0)")
     rows = rows.withColumn("class", F.when(F.coalesce(sound, F.lit(False)), F.xxhash64("v")))
-    classes = rows.where("class is not null").groupBy("class").agg(F.first("v").alias("v"), F.count("*").alias("copies"), F.min("vec_id").alias("lowest")).checkpoint()
+    classes = saved(rows.where("class is not null").groupBy("class").agg(F.first("v").alias("v"), F.count("*").alias("copies"), F.min("vec_id").alias("lowest")), "vectors")
     shards = max(LEAST_SHARDS, -(-classes.count() // SHARD_ROWS))
 
     def index(group: pa.Table) -> pa.Table:
@@ -197,7 +198,7 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE, vec_id: str
         return pa.table([*head, pack(group.column("class").to_numpy()), pack(group.column("copies").to_numpy()), pack(points), pack(np.stack(layers))], names=["size", "shard", "classes", "copies", "points", "layers"])
 
     split = classes.select(F.size("v").alias("size"), F.pmod("class", F.lit(shards)).cast("int").alias("shard"), "class", "copies", "v")
-    indexes = split.groupBy("size", "shard").applyInArrow(index, "size int, shard int, classes binary, copies binary, points binary, layers binary").checkpoint()
+    indexes = saved(split.groupBy("size", "shard").applyInArrow(index, "size int, shard int, classes binary, copies binary, points binary, layers binary"), "vectors")
     # shard i searches i, i + 1, ... around the ring, half of all, so each two shards meet once
     steps = F.sequence(F.lit(0), F.lit(shards // 2))
     asking = indexes.select("size", F.col("shard").alias("asking"), F.col("classes").alias("q_classes"), F.col("copies").alias("q_copies"), F.col("points").alias("q_points"), F.explode(steps).alias("step"))
@@ -222,7 +223,7 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE, vec_id: str
             all_ids, at = ids if own else np.concatenate([ids, q_ids]), np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays([pa.array(all_ids[at]), pa.array(links[at]), pa.array(all_ids[labels[at]])], names=["class", "links", "root"])
 
-    found = asking.join(indexes, ["size", "shard"]).mapInArrow(look_up, "class bigint, links bigint, root bigint").checkpoint()
+    found = saved(asking.join(indexes, ["size", "shard"]).mapInArrow(look_up, "class bigint, links bigint, root bigint"), "vectors")
     lowest = classes.select("class", "copies", "lowest")
     groups = components(found.select(F.col("class").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "class")
     groups = groups.join(lowest, "class")
