@@ -77,14 +77,15 @@ def _scaled(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axes, keepdims=True)
 
 
-def forward_backward(emit: np.ndarray, move: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scaled forward and backward values of blocks side by side; emit is blocks x words x languages."""
+def forward_backward(emit: np.ndarray, move: np.ndarray, begin: np.ndarray, end: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled forward and backward values of blocks side by side; emit is blocks x words x languages, and live tells
+    words from what fills up the end of a text's last block."""
     ahead, back = np.empty_like(emit), np.empty_like(emit)
     for t in range(emit.shape[1]):
         begin = ahead[:, t] = _scaled(begin @ move * emit[:, t])
     for t in range(emit.shape[1] - 1, -1, -1):
         back[:, t] = end
-        end = _scaled((emit[:, t] * end) @ move.T)
+        end = np.where(live[:, t, None], _scaled((emit[:, t] * end) @ move.T), end)
     return ahead, back
 
 
@@ -101,17 +102,19 @@ def word_marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarra
     emit = np.ones((int(blocks.sum()) * BLOCK, size), np.float32)
     emit[place] = _potentials(scores)
     emit = emit.reshape(-1, BLOCK, size)
-    move = _potentials(transitions).astype(np.float32)
+    live = np.zeros(emit.shape[:2], bool)
+    live.ravel()[place] = True
+    move = np.exp(transitions - transitions.max(initial=-np.inf)).astype(np.float32)
     across = np.broadcast_to(np.eye(size, dtype=np.float32), (len(emit), size, size))
     for t in range(BLOCK):
-        across = _scaled(across @ move * emit[:, t, None, :])
+        across = np.where(live[:, t, None, None], _scaled(across @ move * emit[:, t, None, :]), across)
     begin, end = np.full((2, len(emit), size), 1 / size, np.float32)
     for k in range(1, int(blocks.max(initial=0))):
         at = opening[blocks > k] + k
         begin[at] = _scaled((begin[at - 1, None] @ across[at - 1])[:, 0])
         at = (opening + blocks)[blocks > k] - 1 - k
         end[at] = _scaled((across[at + 1] @ end[at + 1, :, None])[..., 0])
-    ahead, back = forward_backward(emit, move, begin, end)
+    ahead, back = forward_backward(emit, move, begin, end, live)
     return _scaled((ahead * back).reshape(-1, size)[place])
 
 
@@ -139,9 +142,9 @@ def fit(texts: list[str], labels: list[str], rounds: int = 4, seed: int = 7) ->
             spans = words.starts[flat], lengths[flat]
             grams = [gather(x, *spans) for x in (words.trigrams, words.fourgrams)]
             batch = Words(*grams, np.cumsum(spans[1]) - spans[1], words.lexicon[flat], np.zeros(0))
-            emit, move = _potentials(model.emissions(batch)).reshape(-1, BLOCK, size), _potentials(model.transitions)
+            emit, move = _potentials(model.emissions(batch)).reshape(-1, BLOCK, size), np.exp(model.transitions - model.transitions.max())
             even = np.full((len(picked), size), 1 / size, np.float32)
-            ahead, back = forward_backward(emit, move, even, even)
+            ahead, back = forward_backward(emit, move, even, even, np.ones(picked.shape, bool))
             truth = np.eye(size, dtype=np.float32)[owner[flat]]
             wrong = truth - _scaled((ahead * back).reshape(-1, size))
             pairs = ahead[:, :-1, :, None] * move * (emit * back)[:, 1:, None, :]
