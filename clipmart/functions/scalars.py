@@ -21,8 +21,8 @@ TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]'Z'"
 SECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
-# Largest duration we represent, in seconds (a day-to-second interval holds about 10^14 s).
-_MAX_DURATION_SECONDS = 10**13
+# Most whole seconds in a day-to-second interval, which counts microseconds in 64 bits.
+MAX_INTERVAL_SECONDS = (2**63 - 1) // 10**6
 
 
 def _col(c: str | Column) -> Column:
@@ -39,16 +39,17 @@ def counter_cast(c: str | Column) -> Column:
 
 
 def duration_seconds(c: str | Column) -> Column:
-    """ISO-8601 duration text to whole seconds (bigint), NULL when it does not parse."""
+    """ISO-8601 duration text to whole seconds (bigint), NULL when it does not parse or no interval can hold it."""
     c = _col(c)
     total = _try_duration_total(c)
-    return F.when(c.rlike(DURATION_PATTERN) & (total <= F.lit(_MAX_DURATION_SECONDS)), total)
+    return F.when(c.rlike(DURATION_PATTERN) & (total <= F.lit(MAX_INTERVAL_SECONDS)), total)
 
 
 def _try_duration_total(c: Column) -> Column:
-    # try_ arithmetic turns absurdly large numbers into NULL instead of an overflow error.
+    # An absent part is 0; numbers beyond 64 bits, and sums beyond them, are NULL.
     def part(i: int) -> Column:
-        return F.coalesce(F.regexp_extract(c, DURATION_PATTERN, i).try_cast("bigint"), F.lit(0))
+        digits = F.regexp_extract(c, DURATION_PATTERN, i)
+        return F.when(digits == "", F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
 
     total = F.try_multiply(part(1), F.lit(604800))
     total = F.try_add(total, F.try_multiply(part(2), F.lit(86400)))
@@ -60,8 +61,13 @@ def _try_duration_total(c: Column) -> Column:
 
 def duration_parse(c: str | Column) -> Column:
     """ISO-8601 duration text to ``interval day to second``, NULL when it does not parse."""
-    secs = duration_seconds(c)
-    return F.when(secs.isNotNull(), F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)")))
+    return seconds_interval(duration_seconds(c))
+
+
+def seconds_interval(secs: Column) -> Column:
+    """Whole seconds as an interval, built from days and the rest so that its whole range can be reached."""
+    days, rest = (secs / 86400).cast("int"), (secs % 86400).cast("decimal(18,6)")
+    return F.when(secs.isNotNull(), F.make_dt_interval(days, F.lit(0), F.lit(0), rest))
 
 
 def timestamp_convert(c: str | Column) -> Column:

@@ -48,9 +48,12 @@ class Context:
         """The mart replayed from every landed run: extraction, mart refresh and run log.
 
         The replay writes a store under the shared checkpoint folder once per session, input
-        folder and mode; later queries of the session read the same committed mart.
+        folder and mode; later queries of the session read the same committed mart until a landed
+        table changes.
         """
-        key = (id(self.spark), self.spark.conf.get("spark.checkpoint.dir", ""), self.data_dir, channel_facts)
+        tables = (self.landed.run_log, self.landed.topics, self.landed.search, self.landed.videos, self.landed.channels)
+        landed = tuple(tuple(t.agg(F.count("*"), F.max("_metadata.file_modification_time")).first()) for t in tables)
+        key = (id(self.spark), self.spark.conf.get("spark.checkpoint.dir", ""), self.data_dir, channel_facts, landed)
         store = _STORES.get(key)
         if store is None:
             store = MartStore(self.spark, work_dir(self.spark, "mart"), channel_facts=channel_facts)
@@ -542,9 +545,16 @@ def staging_append(spark, data_dir):
 # ---- streaming -------------------------------------------------------------------------------
 
 
-def _stream_paths(data_dir: str) -> dict[str, tuple[str, str]]:
+def _stream_paths(spark: SparkSession, data_dir: str) -> dict[str, tuple[str, str | None]]:
+    """Where each response table lands: a folder of its own, or one file among those of other tables."""
     base = data_dir.rstrip("/")
-    return {n: (base, f"{n}.parquet") for n in ("search_responses", "video_responses", "channel_responses")}
+
+    def source(name: str) -> tuple[str, str | None]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.parquet")
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        return (f"{base}/{name}.parquet", None) if status.isDirectory() else (base, f"{name}.parquet")
+
+    return {n: source(n) for n in ("search_responses", "video_responses", "channel_responses")}
 
 
 def stream_responses_to_staging(spark, data_dir):
@@ -553,7 +563,7 @@ def stream_responses_to_staging(spark, data_dir):
     c = _ctx(spark, data_dir)
     root = work_dir(spark, "stream")
     store = MartStore(spark, f"{root}/store")
-    streams.responses_to_staging(spark, c.landed, _stream_paths(data_dir), store, f"{root}/_checkpoint")
+    streams.responses_to_staging(spark, c.landed, _stream_paths(spark, data_dir), store, f"{root}/_checkpoint")
     return store.read_staging("videos").select("batch_id", "video_id", "video_title", "channel_id", "viewcount", "likecount")
 
 
@@ -563,7 +573,7 @@ def stream_staging_to_mart(spark, data_dir):
     c = _ctx(spark, data_dir)
     root = work_dir(spark, "stream")
     store = MartStore(spark, f"{root}/store")
-    streams.responses_to_staging(spark, c.landed, _stream_paths(data_dir), store, f"{root}/_checkpoint_extract")
+    streams.responses_to_staging(spark, c.landed, _stream_paths(spark, data_dir), store, f"{root}/_checkpoint_extract")
     streams.staging_to_mart(spark, store, f"{root}/_checkpoint_load")
     return store.public("dim_channel")
 
@@ -572,7 +582,7 @@ def stream_hits_per_topic_hourly(spark, data_dir):
     from clipmart.streaming import streams
 
     root = work_dir(spark, "stream")
-    streams.hits_per_topic_hourly(spark, _stream_paths(data_dir)["search_responses"], f"{root}/hourly", f"{root}/_checkpoint")
+    streams.hits_per_topic_hourly(spark, _stream_paths(spark, data_dir)["search_responses"], f"{root}/hourly", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/hourly")
 
 
@@ -580,8 +590,8 @@ def stream_dedup_responses(spark, data_dir):
     from clipmart.streaming import streams
 
     root = work_dir(spark, "stream")
-    streams.dedup_video_responses(spark, _stream_paths(data_dir)["video_responses"], f"{root}/unique", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/unique").select("response_id", "batch_id", "fetched_at", "id")
+    streams.dedup_video_responses(spark, _stream_paths(spark, data_dir)["video_responses"], f"{root}/unique", f"{root}/_checkpoint")
+    return streams.unique_responses(spark, f"{root}/unique").select("response_id", "batch_id", "fetched_at", "id")
 
 
 # ---- relational storage ----------------------------------------------------------------------

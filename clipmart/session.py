@@ -48,10 +48,12 @@ def local_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; a fresh local one only when none is set."""
+    """The shared checkpoint folder the session names; a fresh local one only when none is set and all tasks run here."""
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="clipmart-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)

@@ -9,8 +9,8 @@
   run order, and a replayed epoch inserts nothing twice).
 * ``hits_per_topic_hourly`` - repeated landings of an answer are dropped by ``response_id``, then
   answers and hits are counted per topic in hourly windows of request time, no row dropped as late.
-* ``dedup_video_responses`` - drops repeated video-detail landings within an event-time watermark
-  wide enough for copies landed days late, appending each response once to an exactly-once file sink.
+* ``dedup_video_responses`` - appends each video-detail landing once, however late its copies arrive:
+  copies belong to one run, so a micro-batch is compared with what its runs already have in the sink.
 
 Progress is kept in the checkpoint folders given (under the shared checkpoint folder).
 """
@@ -25,8 +25,7 @@ from clipmart.plans import jobs
 from clipmart.sources.landed import Landed
 from clipmart.sources.store import MartStore
 
-# Copies of a video response land at most this long after the first one.
-LATE_LANDING = "10 days"
+UNIQUE_RESPONSES = "response_id bigint, fetched_at timestamp, id string, epoch bigint, batch_id bigint"
 
 
 def read_stream(spark: SparkSession, source: tuple[str, str | None], name: str, max_files: int | None = None) -> DataFrame:
@@ -124,17 +123,28 @@ def hits_per_topic_hourly(spark: SparkSession, search_path: tuple[str, str | Non
     return q
 
 
-def dedup_video_responses(spark: SparkSession, videos_path: tuple[str, str | None], sink: str, checkpoint: str):
-    """Append each distinct video response once, however far apart its copies arrive."""
-    stream = read_stream(spark, videos_path, "video_responses").select("response_id", "batch_id", "fetched_at", "id")
-    unique = stream.withWatermark("fetched_at", LATE_LANDING).dropDuplicatesWithinWatermark(["response_id"])
-    q = (
-        unique.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def dedup_video_responses(spark: SparkSession, videos_path: tuple[str, str | None], sink: str, checkpoint: str, max_files: int | None = None):
+    """Append each distinct video response once, however far apart its copies arrive.
+
+    The sink is partitioned by micro-batch (`epoch`) and run. A replayed micro-batch finds only earlier ones in it and
+    replaces its own output.
+    """
+    stream = read_stream(spark, videos_path, "video_responses", max_files).select("response_id", "batch_id", "fetched_at", "id")
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        unique = batch.dropDuplicates(["response_id"])
+        if epoch:
+            runs = F.broadcast(batch.select("batch_id").distinct())  # a row for each run
+            earlier = unique_responses(session, sink).where(F.col("epoch") < epoch)
+            unique = unique.join(earlier.join(runs, "batch_id", "left_semi").select("response_id"), "response_id", "left_anti")
+        unique.write.mode("overwrite").partitionBy("batch_id").parquet(f"{sink}/epoch={epoch}")
+
+    q = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
+
+
+def unique_responses(spark: SparkSession, sink: str) -> DataFrame:
+    """What dedup_video_responses() has appended so far."""
+    return spark.read.schema(UNIQUE_RESPONSES).parquet(sink)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clipmart.functions import counter_cast, description_truncate, duration_seconds, second_text, tags_state, timestamp_convert
+from clipmart.functions import counter_cast, description_truncate, duration_parse, duration_seconds, second_text, tags_state, timestamp_convert
 
 
 def one_col(spark, values, typ="string"):
@@ -23,6 +23,12 @@ def test_duration_seconds(spark):
     assert got == [3723, 900, 93600, 0, 604800, None, None, None, None, None, None, None, None, None, 2 * 604800 + 3 * 86400 + 4 * 3600 + 5 * 60 + 6]
 
 
+def test_very_long_durations(spark):
+    vals = ["P12000000D", "PT99999999999999999999S", "P106751991D", "P106751992D", "PT9223372036854775807H"]
+    rows = one_col(spark, vals).select(duration_seconds("v"), duration_parse("v").isNull()).collect()
+    assert [tuple(r) for r in rows] == [(12000000 * 86400, False), (None, True), (106751991 * 86400, False), (None, True), (None, True)]
+
+
 def test_timestamp_convert(spark):
     vals = [
         "2026-02-01T11:01:25Z", "2026-02-01T11:01:25.5Z", "2026-02-01T11:01:25.123456789Z", "2026-02-30T11:01:25Z",

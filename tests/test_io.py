@@ -27,6 +27,17 @@ def test_dedup_stream_restart_emits_each_response_once(spark, small_dir, scratch
     assert out.count() == landed
 
 
+def test_dedup_stream_keeps_old_responses_that_arrive_last(spark, scratch):
+    """Made-up landings: a folder table that grows, with a copy and an older response in later triggers."""
+    src = f"{scratch}/video_responses.parquet"
+    landings = [[(1, 5, "2026-03-01"), (2, 5, "2026-03-01")], [(3, 30, "2026-04-20"), (1, 5, "2026-03-01")], [(4, 2, "2026-02-02"), (3, 30, "2026-04-20")]]
+    for rows_ in landings:
+        made = spark.createDataFrame(rows_, "response_id long, batch_id long, day string")
+        made.selectExpr("response_id", "batch_id", "cast(day as timestamp) fetched_at", "'v' id").coalesce(1).write.mode("append").parquet(src)
+        streams.dedup_video_responses(spark, (src, None), f"{scratch}/out", f"{scratch}/ckpt")
+    assert sorted(r["response_id"] for r in streams.unique_responses(spark, f"{scratch}/out").collect()) == [1, 2, 3, 4]
+
+
 def test_staging_stream_restart_neither_loses_nor_repeats(spark, small_dir, scratch):
     c = catalog.Context(spark, small_dir)
     store = MartStore(spark, f"{scratch}/store")
