@@ -71,7 +71,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     firsts = lines.groupBy("hash").agg(F.min("at").alias("at"), F.count_if(F.lit(True)).alias("copies"))
 
     long = lines.where(F.size(words_of(F.col("line"))) >= NEAR_WORDS)
-    halves = long.select("hash", F.explode(half_keys(words_of(F.col("line")))).alias("half"))
+    once = F.transform(F.array(words_of(F.col("line"))), half_keys)[0]  # splits the line once for all keys
+    halves = long.select("hash", F.explode(once).alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("half")
     near = halves.join(shared, "half", "left_semi").select("hash").distinct()
     near = firsts.select("hash", "at").join(near, "hash", "left_semi")
