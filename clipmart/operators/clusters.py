@@ -10,12 +10,13 @@ with a checkpoint to the shared checkpoint folder.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 10_000
 
 
 def _round(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -33,9 +34,7 @@ def topic_clusters(pairs: DataFrame) -> DataFrame:
     """One row per topic text: the smallest text of its cluster and the cluster's size."""
     links = pairs.select("query", "video_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     labels = links.select("query").distinct().withColumn("label", F.col("query"))
-    rounds = 0
-    while rounds < MAX_ROUNDS:
-        rounds += 1
+    for rounds in count(1):  # until no label changes
         nxt = _round(links, labels)
         nxt = nxt.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
         changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
