@@ -55,6 +55,22 @@ def read_words(column: pa.Array | pa.ChunkedArray) -> Words:
     return Words(np.where(inside, three >> shift | np.uint32(1), 0).astype(np.int32), np.where(inside, four >> shift | np.uint32(1), 0).astype(np.int32), starts, lexicon, first)
 
 
+def read_texts(texts: list[str]) -> Words:
+    """The features of many texts, read in slices so that little memory is needed besides them."""
+    parts = [read_words(x.column(0)) for x in slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])], "text")]
+    if not parts:
+        return read_words(pa.array([], pa.string()))
+    bytes_before = np.cumsum([0, *(len(x.trigrams) for x in parts)])
+    words_before = np.cumsum([0, *(len(x.starts) for x in parts)])
+    return Words(
+        np.concatenate([x.trigrams for x in parts]),
+        np.concatenate([x.fourgrams for x in parts]),
+        np.concatenate([x.starts + n for x, n in zip(parts, bytes_before)]),
+        np.concatenate([x.lexicon for x in parts]),
+        np.concatenate([*(x.first[:-1] + n for x, n in zip(parts, words_before)), words_before[-1:]]),
+    )
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -126,7 +142,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 4, seed: int = 7) ->
     """
     languages = sorted(set(labels))
     size, rng = len(languages), np.random.default_rng(seed)
-    words = read_words(pa.array(texts, pa.string()))
+    words = read_texts(texts)
     owner = np.repeat(np.searchsorted(languages, labels), np.diff(words.first)) if languages else np.zeros(0, np.int64)
     model = LanguageModel(languages, np.zeros((3, TABLE, size), np.float32), np.zeros((size, size), np.float32))
     if size < 2 or len(owner) < BLOCK:
@@ -164,9 +180,11 @@ def fit(texts: list[str], labels: list[str], rounds: int = 4, seed: int = 7) ->
 
 def fit_from(labelled: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel:
     """Fit on at most MOST_FITTED_DOCUMENTS labelled rows, picked evenly by a hash of their texts."""
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(F.col("label").isNotNull())
+    # twice as many rows as are fitted on lie below this hash, so tasks hand over few texts
+    most = min(2**64 - 1, 2**65 * MOST_FITTED_DOCUMENTS // max(rows.count(), 1)) - 2**63
     rows = (
-        labelled.select(F.col(text).alias("text"), F.col(label).alias("label"))
-        .where(F.col("text").isNotNull() & F.col("label").isNotNull() & (F.length("text") <= MOST_FITTED_CHARACTERS))
+        rows.where(F.col("text").isNotNull() & (F.length("text") <= MOST_FITTED_CHARACTERS) & (F.xxhash64("text") <= F.lit(most)))
         .orderBy(F.xxhash64("text"), "text", "label").limit(MOST_FITTED_DOCUMENTS).toPandas()
     )
     return fit(rows["text"].tolist(), rows["label"].tolist())
