@@ -144,21 +144,6 @@ def subscriber_gate(top: DataFrame, channels: DataFrame, min_subscribers: int =
     return top.join(deciders.select("batch_id", "channel_id", "subscriber_count"), on=["batch_id", "channel_id"], how="inner")
 
 
-def gated_hits(
-    search: DataFrame,
-    topics: DataFrame,
-    run_log: DataFrame,
-    channels: DataFrame,
-    k: int = TOP_K,
-    min_subscribers: int = MIN_SUBSCRIBERS,
-) -> DataFrame:
-    """The whole discovery chain: scope, watermark, top k and the subscriber gate."""
-    hits = scope_hits(search, topics)
-    wm = run_watermarks(run_log, search.select("batch_id").distinct())
-    top = top_hits(after_watermark(hits, wm), k)
-    return subscriber_gate(top, channels, min_subscribers)
-
-
 def query_pairs(gated: DataFrame) -> DataFrame:
     """Distinct (run, topic, video) links that survive discovery: the staged topic links."""
     return gated.select("batch_id", "query", "video_id").distinct()

@@ -252,116 +252,3 @@ def replaced_channel_facts(pending_channels: DataFrame, dim_date: DataFrame, cur
         "channel_id", "date_id", "subscriber_count", "video_count", _load_date(load_date).alias("created_at"), F.col("batch_id").alias(LB)
     )
     return replace_by_key(current_fact.select(*dated.columns), dated, "channel_id")
-
-
-# ---- one refresh ----------------------------------------------------------------------------
-
-
-@dataclass
-class Refresh:
-    """Result of applying runs: the next mart, the rows added per table, and channel version changes."""
-
-    mart: Mart
-    added: dict[str, DataFrame]
-    channel_changes: DataFrame
-
-
-def refresh(
-    staged: Staged,
-    current: Mart,
-    pending_runs: DataFrame | None = None,
-    load_date=None,
-    channel_facts: str = "first",
-) -> Refresh:
-    """Apply the pending runs' staging to the current mart, in the original task order.
-
-    ``staged`` holds every run up to the last pending one; ``pending_runs`` (column ``batch_id``)
-    names the runs being applied and defaults to all staged runs. Order: channels, channel days,
-    video days, languages, topics, videos, links, video facts, channel facts.
-    """
-    if pending_runs is None:
-        pending_channels = staged.channels
-    else:
-        pending_channels = staged.channels.join(F.broadcast(pending_runs.select("batch_id")), "batch_id", "left_semi")
-
-    dim_channel = load_dim_channel(pending_channels, current["dim_channel"])
-    changes = channel_versions(pending_channels, current["dim_channel"])
-
-    dates = new_dates(staged.channels, staged.videos, current["dim_date"])
-    dim_date = current["dim_date"].unionByName(dates)
-
-    langs = new_languages(staged.videos, current["dim_language"])
-    dim_language = current["dim_language"].unionByName(langs)
-
-    topics = new_queries(staged.queries, current["dim_query"])
-    dim_query = current["dim_query"].unionByName(topics)
-
-    videos = new_videos(staged.videos, current["dim_video"], dim_language)
-    dim_video = current["dim_video"].unionByName(videos)
-
-    links = new_links(staged.queries, dim_query, dim_video, current["dim_video_query"])
-    bridge = current["dim_video_query"].unionByName(links)
-
-    vfacts = new_video_facts(staged.videos, staged.channels, dim_date, current["fact_video_stat"], load_date)
-    fact_video = current["fact_video_stat"].unionByName(vfacts)
-
-    if channel_facts == "replace":
-        fact_channel = replaced_channel_facts(pending_channels, dim_date, current["fact_channel_stat"], load_date)
-        cfacts = fact_channel.join(pending_channels.select("channel_id").distinct(), "channel_id", "left_semi")
-    else:
-        cfacts = new_channel_facts(staged.channels, dim_date, current["fact_channel_stat"], load_date)
-        fact_channel = current["fact_channel_stat"].unionByName(cfacts)
-
-    inserted_channels = changes.where("inserted").select("channel_id", F.col("batch_id").alias(LB))
-    nxt = Mart(
-        {
-            "dim_channel": dim_channel,
-            "dim_date": dim_date,
-            "dim_language": dim_language,
-            "dim_query": dim_query,
-            "dim_video": dim_video,
-            "dim_video_query": bridge,
-            "fact_video_stat": fact_video,
-            "fact_channel_stat": fact_channel,
-        }
-    )
-    added = {
-        "dim_channel": inserted_channels,
-        "dim_date": dates,
-        "dim_language": langs,
-        "dim_query": topics,
-        "dim_video": videos,
-        "dim_video_query": links,
-        "fact_video_stat": vfacts,
-        "fact_channel_stat": cfacts,
-    }
-    return Refresh(nxt, added, changes)
-
-
-def refresh_counts(result: Refresh, runs: DataFrame) -> DataFrame:
-    """Per (run, mart table): rows inserted and channel rows updated, zeros included.
-
-    ``runs`` (column ``batch_id``) lists the runs applied; it has one row per run and is broadcast.
-    """
-    parts = []
-    for name in schemas.MART_TABLES:
-        added = result.added[name].groupBy(F.col(LB).alias("batch_id")).agg(F.count(F.lit(1)).alias("inserted"))
-        if name == "dim_channel":
-            upd = result.channel_changes.where("updated").groupBy("batch_id").agg(F.count(F.lit(1)).alias("updated"))
-        else:
-            upd = None
-        grid = runs.select("batch_id").distinct().withColumn("table_name", F.lit(name))
-        row = grid.join(added, "batch_id", "left")
-        row = row.join(upd, "batch_id", "left") if upd is not None else row.withColumn("updated", F.lit(0).cast("long"))
-        parts.append(
-            row.select(
-                "batch_id",
-                "table_name",
-                F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
-                F.coalesce("updated", F.lit(0)).cast("long").alias("updated"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

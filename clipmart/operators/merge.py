@@ -55,12 +55,6 @@ def absent_rows(df: DataFrame, target: DataFrame, on: str | Sequence[str], null_
     return df.join(t, on=cond, how="left_anti")
 
 
-def present_rows(df: DataFrame, target: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key is in ``target`` (EXISTS), as a left semi join."""
-    on = _cols(on)
-    return df.join(target.select(*on), on=on, how="left_semi")
-
-
 def replace_by_key(target: DataFrame, incoming: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Delete target rows whose key is incoming, then insert the incoming rows."""
     on = _cols(on)

@@ -101,9 +101,8 @@ def constraint_violations(mart: Mart, run_log: DataFrame) -> DataFrame:
     for table, col, n in MAX_LENGTH:
         by_table.setdefault(table, []).append(("max_length", col, F.count_if(F.length(F.col(col)) > n)))
     for table, rules in by_table.items():
-        counted = tables[table].agg(*[e.alias(f"r{i}") for i, (_, _, e) in enumerate(rules)])
-        for i, (rule, col, _) in enumerate(rules):
-            parts.append(_row(counted.select(F.col(f"r{i}").alias("violations")), table, col, rule))
+        counts = [F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"), n.alias("violations")) for rule, col, n in rules]
+        parts.append(tables[table].agg(F.array(*counts).alias("rules")).select(F.lit(table).alias("table_name"), F.inline("rules")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from clipmart import schemas
 from clipmart.operators import mart as m
+from clipmart.operators.merge import absent_rows
 from clipmart.operators.quality import constraint_violations
 from clipmart.operators.staging import (
     channel_rows_with_reason,
@@ -58,10 +59,12 @@ def extract_to_staging(
 ) -> Extraction:
     """Extract the given runs (all landed runs by default) and write their staging partitions.
 
-    Rewriting a run replaces only its own partitions, so a retry never duplicates staged rows.
+    Rewriting a run replaces all of its earlier rows and no other run's, so a retry never duplicates
+    staged rows and leaves none that the run no longer has.
     """
     run_ids = None if runs is None else (runs if not isinstance(runs, DataFrame) else _run_ids(runs))
     scoped = landed if run_ids is None else landed.only_runs(run_ids)
+    scope = landed_batches(landed) if run_ids is None else _runs_frame(spark, run_ids)
     ex = extract(scoped, run_log=run_log)
     # The gated hits feed all three staging tables and the parsed details feed staging and the
     # rejects; keep them for the job instead of recomputing per table. Staged channels are derived
@@ -72,13 +75,13 @@ def extract_to_staging(
     flat_channels = channel_rows_with_reason(scoped.channels).persist(level)
     try:
         ex = extract(scoped, run_log=run_log, gated=gated)
-        store.write_staging("queries", ex.pairs)
-        store.write_staging("videos", stage_videos(scoped.videos, ex.wanted_videos, flat_videos))
+        store.write_staging("queries", ex.pairs, scope)
+        store.write_staging("videos", stage_videos(scoped.videos, ex.wanted_videos, flat_videos), scope)
         written = store.read_staging("videos")
         if run_ids is not None:
             written = written.where(F.col("batch_id").isin(sorted({int(b) for b in run_ids})))
-        store.write_staging("channels", stage_channels(scoped.channels, written, flat_channels))
-        store.write_staging("rejects", staging_rejects(scoped.videos, scoped.channels, flat_videos, flat_channels))
+        store.write_staging("channels", stage_channels(scoped.channels, written, flat_channels), scope)
+        store.write_staging("rejects", staging_rejects(scoped.videos, scoped.channels, flat_videos, flat_channels), scope)
     finally:
         for df in (gated, flat_videos, flat_channels):
             df.unpersist()
@@ -113,8 +116,8 @@ def mart_refresh(
 ) -> RefreshReport:
     """Apply staged runs to the mart, in the original task order, then check integrity.
 
-    By default the runs after the last applied one are applied, or ``runs`` if given, on top of
-    the current mart; applying a run again, or no run, inserts and updates nothing. With
+    The staged runs after the last applied one are applied, and ``runs`` if given, on top of the
+    current mart; applying a run again, or no run, inserts and updates nothing. With
     ``rebuild_from`` the mart is taken as it was before that run and every staged run from it on
     is applied again, so a run redone after later ones gives the mart of an uninterrupted history.
     Each dimension is read back before a later table uses its keys.
@@ -128,31 +131,33 @@ def mart_refresh(
         # Everything after the base is applied again, also runs of a commit that spanned the redone run.
         pending_ids = [b for b in staged_ids if base_last is None or b > base_last]
     else:
-        if runs is None:
-            pending_ids = [b for b in staged_ids if last is None or b > last]
-        else:
-            pending_ids = sorted({int(b) for b in (runs if not isinstance(runs, DataFrame) else _run_ids(runs))})
+        asked = [] if runs is None else _run_ids(runs) if isinstance(runs, DataFrame) else [int(b) for b in runs]
+        # Runs whose refresh was lost after staging come along.
+        pending_ids = sorted({*asked, *(b for b in staged_ids if last is None or b > last)})
         before = [a for a, _ in chain]
         base_last = last
     attempt = store.new_attempt()
     if not pending_ids:
         empty = spark.createDataFrame([], "batch_id long, table_name string, inserted long, updated long")
-        return RefreshReport(empty, constraint_violations(store.current(), store.run_log()), attempt)
+        return RefreshReport(empty, _checked(spark, store), attempt)
 
     upto = max(pending_ids[-1], base_last or pending_ids[-1])
     first_new = pending_ids[0] if base_last is None else base_last + 1
     current = m.Mart({n: store.read_mart(n, before) for n in schemas.MART_TABLES})
     pending = _runs_frame(spark, pending_ids)
-    upto_cond = F.col("batch_id") <= F.lit(upto)
+    # A run that stopped while it was staged is left out until it is staged again.
+    complete = F.col("batch_id").isin([b for b in staged_ids if b <= upto])
     staged = m.Staged(
-        videos=store.read_staging("videos").where(upto_cond),
-        channels=store.read_staging("channels").where(upto_cond),
-        queries=store.read_staging("queries").where(upto_cond),
+        videos=store.read_staging("videos").where(complete),
+        channels=store.read_staging("channels").where(complete),
+        queries=store.read_staging("queries").where(complete),
     )
     pending_channels = staged.channels.join(F.broadcast(pending), "batch_id", "left_semi")
     # A channel of the pending runs takes its latest staged version among all applied runs, so
-    # applying an older run again never reverts a newer title.
-    channel_rows = staged.channels.join(pending_channels.select("channel_id").distinct(), "channel_id", "left_semi")
+    # applying an older run again never reverts a newer title. Channels still missing are added.
+    missing = absent_rows(staged.channels.select("channel_id"), current["dim_channel"], "channel_id")
+    touched = pending_channels.select("channel_id").union(missing).distinct()
+    channel_rows = staged.channels.join(touched, "channel_id", "left_semi")
     new_channel_rows = pending_channels.where(F.col("batch_id") >= F.lit(first_new))
     written = before + [attempt]
 
@@ -166,7 +171,8 @@ def mart_refresh(
     # languages and topics
     store.write_mart("dim_language", m.new_languages(staged.videos, current["dim_language"]), attempt)
     store.write_mart("dim_query", m.new_queries(staged.queries, current["dim_query"]), attempt)
-    # videos (language keys read back), links, video facts, channel facts
+    # videos (language keys read back), links, video facts, channel facts; facts wait for their channel's row
+    known = staged.channels.join(visible("dim_channel").select("channel_id"), "channel_id", "left_semi")
     store.write_mart("dim_video", m.new_videos(staged.videos, current["dim_video"], visible("dim_language")), attempt)
     store.write_mart(
         "dim_video_query",
@@ -175,19 +181,31 @@ def mart_refresh(
     )
     store.write_mart(
         "fact_video_stat",
-        m.new_video_facts(staged.videos, staged.channels, visible("dim_date"), current["fact_video_stat"], load_date),
+        m.new_video_facts(staged.videos, known, visible("dim_date"), current["fact_video_stat"], load_date),
         attempt,
     )
     if store.channel_facts == "replace":
         cf = m.replaced_channel_facts(channel_rows, visible("dim_date"), current["fact_channel_stat"], load_date)
     else:
-        cf = m.new_channel_facts(staged.channels, visible("dim_date"), current["fact_channel_stat"], load_date)
+        cf = m.new_channel_facts(known, visible("dim_date"), current["fact_channel_stat"], load_date)
     store.write_mart("fact_channel_stat", cf, attempt)
     store.commit(attempt, first_new, upto)
 
     counts = _refresh_counts(store, attempt, pending, new_channel_rows, current["dim_channel"])
-    nxt = store.current()
-    return RefreshReport(counts, constraint_violations(nxt, store.run_log()), attempt)
+    return RefreshReport(counts, _checked(spark, store), attempt)
+
+
+def _checked(spark: SparkSession, store: MartStore) -> DataFrame:
+    """Count the violations of every declared rule now; one row per rule."""
+    found = constraint_violations(store.current(), store.run_log())
+    return spark.createDataFrame(found.collect(), found.schema)
+
+
+def _require_keys(report: RefreshReport) -> None:
+    """Fail if a key is repeated or names no row; missing and over-long values are only reported."""
+    broken = report.violations.where("violations > 0 and rule in ('primary_key', 'foreign_key')").collect()
+    if broken:
+        raise ValueError("the mart has broken keys: " + ", ".join(f"{r['table_name']}.{r['column_name']} ({r['violations']})" for r in broken))
 
 
 def _refresh_counts(store: MartStore, attempt: str, pending: DataFrame, pending_channels: DataFrame, dim_before: DataFrame) -> DataFrame:
@@ -245,6 +263,7 @@ def catch_up(
     log = store.run_log().unionByName(to_log)
     ex = extract_to_staging(spark, landed, store, runs=span, run_log=log)
     report = mart_refresh(spark, store, runs=span, load_date=load_date)
+    _require_keys(report)
     store.log_runs(to_log)
     return RunReport(ex, report, span)
 
@@ -308,8 +327,8 @@ def resume_after_stop(
         start_dates = landed.search.groupBy(F.col("batch_id").alias("run_id")).agg(F.min("requested_at").alias("start_date"))
     redo = _runs_frame(spark, ids).join(start_dates.withColumnRenamed("run_id", "batch_id"), "batch_id", "left")
     to_log = redo.select(F.col("batch_id").alias("run_id"), "start_date")
-    log = store.run_log().unionByName(to_log)
-    extract_to_staging(spark, landed, store, runs=ids, run_log=log)
-    mart_refresh(spark, store, load_date=load_date, rebuild_from=ids[0])
+    # Watermarks come from completed runs only: one redone run must not hide hits of the next.
+    extract_to_staging(spark, landed, store, runs=ids, run_log=store.run_log())
+    _require_keys(mart_refresh(spark, store, load_date=load_date, rebuild_from=ids[0]))
     store.log_runs(to_log)
     return todo

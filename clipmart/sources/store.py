@@ -18,12 +18,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 from pyspark.sql.utils import AnalysisException
 
 from clipmart import schemas
 from clipmart.operators.mart import Mart
 
 VERSIONED = frozenset({"dim_channel"})
+MARKER = "marks_run"
+LAST_STAGED = "rejects"
 REJECTS = schemas.StructType(
     [
         schemas.StructField("source", schemas.STR),
@@ -50,8 +53,6 @@ class MartStore:
     spark: SparkSession
     root: str
     channel_facts: str = "first"
-    # Files per run partition of a staging table; raise it when one run's staging is large.
-    files_per_run: int = 1
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
@@ -68,32 +69,42 @@ class MartStore:
     def _read(self, path: str, schema) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     # ---- staging ----------------------------------------------------------------------------
 
-    def write_staging(self, name: str, df: DataFrame) -> None:
-        """Write runs' staged rows; each run present in ``df`` replaces its own partition."""
+    def write_staging(self, name: str, df: DataFrame, runs: DataFrame | None = None) -> None:
+        """Write runs' staged rows; each run in ``df`` or ``runs`` replaces its own partition.
+
+        Each of ``runs`` gets a marker row that readers do not see, so a run that stages nothing
+        any more replaces its earlier rows too. Large runs are split over several tasks by size.
+        """
         schema = schemas.STAGING[name] if name in schemas.STAGING else REJECTS
-        cols = [f.name for f in schema.fields]
+        rows = df.select(*[f.name for f in schema.fields], F.lit(None).cast("boolean").alias(MARKER))
+        if runs is not None:
+            markers = runs.select(F.col("batch_id").cast("long")).distinct().withColumn(MARKER, F.lit(True))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
         (
-            df.select(*cols)
-            # One write task per run (and salt bucket), so a run's partition gets few files.
-            .repartition(F.col("batch_id"), F.pmod(F.xxhash64(*cols[1:3]), F.lit(self.files_per_run)))
+            rows.hint("rebalance", F.col("batch_id"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(self.path("staging", name))
         )
 
-    def read_staging(self, name: str) -> DataFrame:
+    def _staging(self, name: str) -> DataFrame:
         schema = schemas.STAGING[name] if name in schemas.STAGING else REJECTS
-        df = self._read(self.path("staging", name), schema)
-        return df.select(*[f.name for f in schema.fields])
+        return self._read(self.path("staging", name), schemas.extended(schema, (MARKER, BooleanType())))
+
+    def read_staging(self, name: str) -> DataFrame:
+        return self._staging(name).where(F.col(MARKER).isNull()).drop(MARKER)
 
     def staged_runs(self) -> DataFrame:
-        return self.read_staging("videos").select("batch_id").distinct()
+        """Runs whose staging is complete: those marked in the table that is written last."""
+        return self._staging(LAST_STAGED).where(MARKER).select("batch_id").distinct()
 
     # ---- mart -------------------------------------------------------------------------------
 

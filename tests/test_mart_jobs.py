@@ -6,6 +6,7 @@ runs, a video whose channel only arrives later, and a stopped run.
 """
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -17,13 +18,13 @@ from clipmart.sources.store import MartStore
 LOAD_DAY = dt.date(2026, 6, 1)
 
 
-def history(spark):
+def history(spark, third=ts(3, -60)):
     pub = iso(ts(0, -3600))
     searches = [
         search(1, 1, "alpha", [hit("v1", "c1", pub), hit("v2", "c2", pub)]),
         search(2, 1, "beta", [hit("v1", "c1", pub)]),
         search(3, 2, "alpha", [hit("v3", "c1", iso(ts(2, -60))), hit("v1", "c1", iso(ts(2, -30)))]),
-        search(4, 3, "gamma", [hit("v4", "c3", iso(ts(3, -60))), hit("v2", "c2", iso(ts(3, -60)))]),
+        search(4, 3, "gamma", [hit("v4", "c3", iso(third)), hit("v2", "c2", iso(ts(3, -60)))]),
         search(5, 4, "alpha", [hit("v5", "c1", iso(ts(4, -60)))]),
     ]
     videos = [
@@ -129,3 +130,49 @@ def test_staging_rewrite_replaces_the_run(spark, scratch):
     first = sorted(tuple(r) for r in store.read_staging("videos").collect())
     jobs.extract_to_staging(spark, L, store, runs=[2])
     assert sorted(tuple(r) for r in store.read_staging("videos").collect()) == first
+
+
+def test_run_that_stages_nothing_any_more_leaves_no_rows(spark, scratch):
+    L = history(spark)
+    store = MartStore(spark, f"{scratch}/s")
+    jobs.extract_to_staging(spark, L, store)
+    jobs.extract_to_staging(spark, replace(L, topics=L.topics.where("query <> 'gamma'")), store, runs=[3])
+    assert {r["batch_id"] for r in store.read_staging("queries").collect()} == {1, 2, 4}
+    assert {r["batch_id"] for r in store.read_staging("videos").collect()} == {1, 2, 4}
+    assert {r["batch_id"] for r in store.staged_runs().collect()} == {1, 2, 3, 4}
+
+
+def test_run_whose_refresh_was_lost_is_applied_with_the_next(spark, scratch):
+    L = history(spark)
+    runs = jobs.history_runs(L)
+    whole, store = MartStore(spark, f"{scratch}/whole"), MartStore(spark, f"{scratch}/lost")
+    jobs.catch_up(spark, L, whole, runs.where("batch_id <= 3"), load_date=LOAD_DAY)
+    jobs.catch_up(spark, L, store, runs.where("batch_id = 1"), load_date=LOAD_DAY)
+    jobs.extract_to_staging(spark, L, store, runs=[2], run_log=store.run_log())
+    jobs.catch_up(spark, L, store, runs.where("batch_id = 3"), load_date=LOAD_DAY)
+    assert snapshot(store) == snapshot(whole)
+
+
+def test_adjacent_stopped_runs_are_restored(spark, scratch):
+    L = history(spark, third=ts(1, 60))  # a hit of run 3 that is older than run 2
+    L = replace(L, run_log=L.run_log.where("run_id <> 2"))
+    runs = jobs.history_runs(L)
+    whole, store = MartStore(spark, f"{scratch}/whole"), MartStore(spark, f"{scratch}/stopped")
+    jobs.catch_up(spark, L, whole, runs, load_date=LOAD_DAY)
+    jobs.catch_up(spark, L, store, runs.where("start_date is not null"), load_date=LOAD_DAY)
+    assert [r["batch_id"] for r in jobs.resume_after_stop(spark, L, store, load_date=LOAD_DAY).orderBy("batch_id").collect()] == [2, 3]
+    assert "v4" in {r[0] for r in snapshot(store)["dim_video"]}
+    assert snapshot(store) == snapshot(whole)
+
+
+def test_large_run_is_staged_by_several_tasks(spark, scratch):
+    store, setting = MartStore(spark, f"{scratch}/s"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("'video' source", "id response_id", "1L batch_id", "sha(string(id)) id", "'made up' reason")
+        store.write_staging("rejects", rows)
+    finally:
+        spark.conf.set(setting, before)
+    back = store.read_staging("rejects")
+    assert back.count() == 200_000 and len(back.inputFiles()) > 1
