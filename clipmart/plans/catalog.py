@@ -560,20 +560,20 @@ def _stream_paths(spark: SparkSession, data_dir: str) -> dict[str, tuple[str, st
 def stream_responses_to_staging(spark, data_dir):
     from clipmart.streaming import streams
 
-    c = _ctx(spark, data_dir)
+    configure(spark)
     root = work_dir(spark, "stream")
     store = MartStore(spark, f"{root}/store")
-    streams.responses_to_staging(spark, c.landed, _stream_paths(spark, data_dir), store, f"{root}/_checkpoint")
+    streams.responses_to_staging(spark, lambda: read_landed(spark, data_dir), _stream_paths(spark, data_dir), store, f"{root}/_checkpoint")
     return store.read_staging("videos").select("batch_id", "video_id", "video_title", "channel_id", "viewcount", "likecount")
 
 
 def stream_staging_to_mart(spark, data_dir):
     from clipmart.streaming import streams
 
-    c = _ctx(spark, data_dir)
+    configure(spark)
     root = work_dir(spark, "stream")
     store = MartStore(spark, f"{root}/store")
-    streams.responses_to_staging(spark, c.landed, _stream_paths(spark, data_dir), store, f"{root}/_checkpoint_extract")
+    streams.responses_to_staging(spark, lambda: read_landed(spark, data_dir), _stream_paths(spark, data_dir), store, f"{root}/_checkpoint_extract")
     streams.staging_to_mart(spark, store, f"{root}/_checkpoint_load")
     return store.public("dim_channel")
 

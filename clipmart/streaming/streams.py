@@ -4,7 +4,7 @@
   names the runs that arrived, and ``foreachBatch`` extracts exactly those runs into their
   staging partitions. Rewriting a run's partitions is idempotent, so replaying an epoch after a
   restart neither loses nor repeats rows.
-* ``staging_to_mart`` - the staged videos are read as a stream; each micro-batch applies its runs
+* ``staging_to_mart`` - the staging table written last is read as a stream; each micro-batch applies its runs
   to the mart (a run arriving after later ones re-applies from it, so arrival order cannot break
   run order, and a replayed epoch inserts nothing twice).
 * ``hits_per_topic_hourly`` - repeated landings of an answer are dropped by ``response_id``, then
@@ -17,13 +17,15 @@ Progress is kept in the checkpoint folders given (under the shared checkpoint fo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmart import schemas
 from clipmart.plans import jobs
 from clipmart.sources.landed import Landed
-from clipmart.sources.store import MartStore
+from clipmart.sources.store import LAST_STAGED, REJECTS, MartStore
 
 UNIQUE_RESPONSES = "response_id bigint, fetched_at timestamp, id string, epoch bigint, batch_id bigint"
 
@@ -50,7 +52,7 @@ def _run_ids(df: DataFrame) -> list[int]:
 
 def responses_to_staging(
     spark: SparkSession,
-    landed: Landed,
+    landed: Callable[[], Landed],
     paths: dict[str, tuple[str, str | None]],
     store: MartStore,
     checkpoint: str,
@@ -58,8 +60,8 @@ def responses_to_staging(
     """Keep staging current as runs arrive on the response streams; returns the finished query.
 
     ``paths`` maps ``search_responses``, ``video_responses`` and ``channel_responses`` to the
-    ``(folder, file_glob)`` sources streamed; ``landed`` reads the same tables in batch for the
-    arrived runs.
+    ``(folder, file_glob)`` sources streamed; ``landed`` opens the same tables in batch, anew for
+    each micro-batch, so that files which arrived since the last one are seen.
     """
     ids = None
     for name in ("search_responses", "video_responses", "channel_responses"):
@@ -69,7 +71,8 @@ def responses_to_staging(
     def apply(batch: DataFrame, epoch_id: int) -> None:
         runs = _run_ids(batch)
         if runs:
-            jobs.extract_to_staging(spark, landed, store, runs=runs, run_log=landed.run_log)
+            tables = landed()
+            jobs.extract_to_staging(spark, tables, store, runs=runs, run_log=tables.run_log)
 
     q = ids.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -78,7 +81,7 @@ def responses_to_staging(
 
 def staging_to_mart(spark: SparkSession, store: MartStore, checkpoint: str):
     """Apply each arriving run's staging to the mart (an SCD 1 upsert of channels, appends elsewhere)."""
-    stream = spark.readStream.schema(schemas.STAGE_VIDEOS).parquet(store.path("staging", "videos"))
+    stream = spark.readStream.schema(REJECTS).parquet(store.path("staging", LAST_STAGED))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         runs = _run_ids(batch)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from clipmart.plans import catalog
+from clipmart.sources.landed import read_landed
 from clipmart.sources.store import MartStore
 from clipmart.streaming import streams
 
@@ -39,11 +40,10 @@ def test_dedup_stream_keeps_old_responses_that_arrive_last(spark, scratch):
 
 
 def test_staging_stream_restart_neither_loses_nor_repeats(spark, small_dir, scratch):
-    c = catalog.Context(spark, small_dir)
     store = MartStore(spark, f"{scratch}/store")
     paths = {n: (small_dir, f"{n}.parquet") for n in ("search_responses", "video_responses", "channel_responses")}
-    streams.responses_to_staging(spark, c.landed, paths, store, f"{scratch}/ckpt")
-    streams.responses_to_staging(spark, c.landed, paths, store, f"{scratch}/ckpt")
+    streams.responses_to_staging(spark, lambda: read_landed(spark, small_dir), paths, store, f"{scratch}/ckpt")
+    streams.responses_to_staging(spark, lambda: read_landed(spark, small_dir), paths, store, f"{scratch}/ckpt")
     cols = ["batch_id", "video_id", "video_title", "channel_id", "viewcount", "likecount"]
     assert rows(store.read_staging("videos").select(*cols)) == rows(catalog.stage_videos(spark, small_dir).select(*cols))
     streams.staging_to_mart(spark, store, f"{scratch}/ckpt_load")
