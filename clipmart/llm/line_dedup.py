@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from clipmart.llm.storage import saved
 
 NEAR_WORDS = 8  # shorter lines are only compared for equality
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+LATER = r"[\x{E00}-\x{10FFFF}]"  # all of these scripts and more, but quick to search for
 
 
 def words_of(line: Column) -> Column:
-    return F.split(line, " ")
+    """The words between spaces; of scripts that put none between words, every character is one."""
+    apart = F.split(line, f" |(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})")
+    return F.when(line.rlike(LATER), apart).otherwise(F.split(line, " "))
 
 
 def half_keys(words: Column) -> Column:

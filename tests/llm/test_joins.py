@@ -135,3 +135,9 @@ def test_near_embeddings(spark):
     assert abs(links[:600] - near.sum(1)).sum() <= 0.02 * near.sum() and not links[600:].any()
     assert [r["component_id"] for r in found] == [want[i] for i in range(len(rows))]
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found)
+
+
+def test_near_lines_without_spaces(spark):
+    lines = ["今天的天气非常好我们去公园散步", "今天的天气非常好我们去海园散步", "สวัสดีครับยินดีต้อนรับ", "สวัสดีครับยินดีต้อนรบ", "新しいiPhone 15を昨日買いました", "新しいiPhone 16を昨日買いました", "天气好", "天气坏"]
+    docs = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()) == [1, 3, 5]
