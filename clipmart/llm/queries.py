@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmart.llm import bpe, decontaminate, language, licences, line_dedup, ngram_join, page_text, passages, pii, vectors
+from clipmart.llm import bpe, decontaminate, language, licences, line_dedup, ngram_join, page_text, passages, pii, quality, ranked_search, vectors
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +76,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur elsewhere, as counts and a digest."""
     kept = passages.without_repeats(documents(spark, data_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_search.search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by a model fitted on two thirds of the labelled ones."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "n_chars")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").where(~quality.held_out(F.col("doc_id")))
+    fitted = quality.fit_from(docs, labels, "quality", metadata=["n_chars"])
+    found = quality.score(docs, fitted).withColumnRenamed("quality_score", "score")
+    return found.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
