@@ -5,9 +5,8 @@ a time, in ascending order, would produce: each new row carries ``loaded_batch``
 it, and new surrogate keys continue from the current maximum run by run. The daily job passes one
 run; a backfill passes the whole history in one pass instead of hundreds of sequential jobs.
 
-Staging accumulates: loaders read every staged run up to the last one being applied, as the
-original loaders did, so a topic link or a video fact that had to wait for its video or channel
-is added by the run that makes it loadable.
+Loaders read the staged rows of the runs being applied and those that still wait for a parent: a
+topic link or a video fact is added by the run that makes it loadable.
 """
 
 from __future__ import annotations
@@ -19,14 +18,14 @@ from pyspark.sql import functions as F
 
 from clipmart import schemas
 from clipmart.functions import date_parts
-from clipmart.operators.merge import absent_rows, assign_keys, pick_per_key, replace_by_key
+from clipmart.operators.merge import absent_rows, assign_keys, pick_per_key
 
 LB = schemas.LOADED_BATCH
 
 
 @dataclass
 class Staged:
-    """Staged rows of every run applied so far and of the runs being applied (with ``batch_id``)."""
+    """Staged rows of the runs being applied (with ``batch_id``)."""
 
     videos: DataFrame
     channels: DataFrame
@@ -87,24 +86,21 @@ def channel_versions(pending_channels: DataFrame, current_dim: DataFrame) -> Dat
     changed = ~(F.col("channel_title").eqNullSafe(F.col("_prev_title")) & F.col("channel_description").eqNullSafe(F.col("_prev_desc")))
     return seq.where(F.col("batch_id").isNotNull()).select(
         "channel_id",
+        "channel_title",
+        "channel_description",
         "batch_id",
         F.col("_had").isNull().alias("inserted"),
         (F.col("_had").isNotNull() & changed).alias("updated"),
     )
 
 
-def load_dim_channel(pending_channels: DataFrame, current_dim: DataFrame) -> DataFrame:
-    """SCD 1 upsert: new channels inserted, known ones overwritten (NULLs too), none deleted.
+def changed_channels(pending_channels: DataFrame, current_dim: DataFrame) -> DataFrame:
+    """SCD 1 upsert as a log: a row for each run that inserts a channel or changes its title or description.
 
-    Over several runs the latest staged row of each channel wins. Returns the next dimension.
+    Staged NULLs overwrite too, and no channel is deleted. A channel's latest row is its row in the dimension.
     """
-    latest = pick_per_key(
-        pending_channels.select("channel_id", "batch_id", "channel_title", "channel_description"),
-        "channel_id",
-        ["batch_id"],
-        latest=True,
-    ).select("channel_id", "channel_title", "channel_description", F.col("batch_id").alias(LB))
-    return replace_by_key(current_dim.select("channel_id", "channel_title", "channel_description", LB), latest, "channel_id")
+    changes = channel_versions(pending_channels, current_dim).where("inserted or updated")
+    return changes.select("channel_id", "channel_title", "channel_description", F.col("batch_id").alias(LB))
 
 
 def new_dates(staged_channels: DataFrame, staged_videos: DataFrame, current_dim: DataFrame) -> DataFrame:
@@ -245,10 +241,35 @@ def new_channel_facts(staged_channels: DataFrame, dim_date: DataFrame, current_f
     )
 
 
-def replaced_channel_facts(pending_channels: DataFrame, dim_date: DataFrame, current_fact: DataFrame, load_date=None) -> DataFrame:
-    """Replace mode: fact rows of channels staged in the pending runs are replaced by the latest staged values."""
-    latest = latest_channels(pending_channels)
-    dated = date_keys(latest, dim_date, "left").select(
+def channel_fact_versions(staged_channels: DataFrame, dim_date: DataFrame, load_date=None) -> DataFrame:
+    """Replace mode: each run's staged values of a channel replace its fact; the latest run's row counts."""
+    return date_keys(staged_channels, dim_date, "left").select(
         "channel_id", "date_id", "subscriber_count", "video_count", _load_date(load_date).alias("created_at"), F.col("batch_id").alias(LB)
     )
-    return replace_by_key(current_fact.select(*dated.columns), dated, "channel_id")
+
+
+# ---- rows that wait for a parent --------------------------------------------------------------
+
+
+def waiting_links(staged_queries: DataFrame, dim_video: DataFrame) -> DataFrame:
+    """First staging of each (topic, video) link that came before its video was loaded, or whose video still isn't."""
+    first = staged_queries.groupBy("query", "video_id").agg(F.min("batch_id").alias("batch_id"))
+    loaded = dim_video.select("video_id", F.col(LB).alias("_video_batch"))
+    early = first.join(loaded, "video_id", "left").where(F.col("_video_batch").isNull() | (F.col("_video_batch") > F.col("batch_id")))
+    return early.select("batch_id", "query", "video_id", F.col("batch_id").alias(LB))
+
+
+def waiting_videos(staged_videos: DataFrame, channel_log: DataFrame) -> DataFrame:
+    """Earliest staged row of each video that came before its channel was loaded, or whose channel still isn't."""
+    loaded = channel_log.groupBy("channel_id").agg(F.min(LB).alias("_channel_batch"))
+    early = earliest_videos(staged_videos).join(loaded, "channel_id", "left")
+    early = early.where(F.col("_channel_batch").isNull() | (F.col("_channel_batch") > F.col("batch_id")))
+    return early.select(*staged_videos.columns, F.col("batch_id").alias(LB))
+
+
+def add_days(rows: DataFrame, dim_date: DataFrame, batch: int) -> DataFrame:
+    """Days of ``published_at`` in any rows that the date dimension lacks, keyed on from its largest key in order."""
+    days = rows.where(F.col("published_at").isNotNull()).select(F.to_date("published_at").alias("date")).distinct()
+    fresh = absent_rows(days, dim_date, "date").withColumn(LB, F.lit(batch).cast("long"))
+    keyed = assign_keys(fresh, "date_id", LB, ["date"], _max_key(dim_date, "date_id"))
+    return keyed.select("date_id", *date_parts(F.col("date").cast("timestamp")), LB)

@@ -1,4 +1,4 @@
-"""Table-agnostic merge primitives: one row per key, absent rows, surrogate keys, replace by key.
+"""Table-agnostic merge primitives: one row per key, absent rows, surrogate keys.
 
 They are written so that a hot key (one channel may own a large share of all rows) never lands
 whole in one task: picking a row per key is an aggregate with a partial, map-side step
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipmart.session import ensure_checkpoint_dir
+
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -55,12 +57,6 @@ def absent_rows(df: DataFrame, target: DataFrame, on: str | Sequence[str], null_
     return df.join(t, on=cond, how="left_anti")
 
 
-def replace_by_key(target: DataFrame, incoming: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Delete target rows whose key is incoming, then insert the incoming rows."""
-    on = _cols(on)
-    return target.join(incoming.select(*on), on=on, how="left_anti").unionByName(incoming)
-
-
 def assign_keys(
     new_members: DataFrame,
     key: str,
@@ -74,29 +70,23 @@ def assign_keys(
     which is what loading the runs one at a time into the dimension does. ``current_max`` is a
     one-row frame with column ``max_key`` (the existing dimension's largest key, NULL when empty).
 
-    The ranking window is partitioned by run, so no task holds more than one run's new members;
-    the only global window runs over one row per run (the per-run counts), whose size is bounded
-    by the number of runs, and that small frame is broadcast back.
+    Members are dealt over tasks by ranges of run and order, so that a first run of any size is numbered by many tasks.
+    Each task numbers its own range, and the ranges' sizes, one small row each, give every range its offset. The dealt
+    members are written to the checkpoint folder first, since ranges that were drawn anew could differ.
     """
-    w = Window.partitionBy(batch_col).orderBy(*order)
-    ranked = new_members.withColumn("_pos", F.row_number().over(w))
-    counts = new_members.groupBy(batch_col).agg(F.count(F.lit(1)).alias("_n"))
-    if current_max is not None:
-        # The existing keys enter the running total as a pseudo-run before every real run.
-        base = current_max.select(
-            F.lit(None).cast(new_members.schema[batch_col].dataType).alias(batch_col),
-            F.coalesce(F.col("max_key").cast("long"), F.lit(0)).alias("_n"),
-        )
-        counts = base.unionByName(counts)
-    running = Window.orderBy(F.col(batch_col).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(batch_col, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off")).where(
-        F.col(batch_col).isNotNull()
-    )
-    return (
-        ranked.join(F.broadcast(offsets), on=batch_col, how="inner")
-        .withColumn(key, (F.col("_off") + F.col("_pos")).cast("int"))
-        .drop("_off", "_pos")
-    )
+    ensure_checkpoint_dir(new_members.sparkSession)
+    by = [F.col(batch_col), *[F.col(o) if isinstance(o, str) else o for o in order]]
+    dealt = new_members.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_id", F.monotonically_increasing_id())
+    # monotonically_increasing_id() holds the partition in its upper bits and the row's place in the lower 33
+    dealt = dealt.checkpoint().select("*", F.shiftright("_id", 33).alias("_part"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_pos"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
+    if current_max is None:
+        start = F.lit(0)
+    else:
+        start = F.lit(int(current_max.first()["max_key"] or 0))
+    keyed = dealt.join(F.broadcast(offsets), "_part").withColumn(key, (start + F.col("_off") + F.col("_pos") + 1).cast("int"))
+    return keyed.drop("_part", "_pos", "_id", "_off")
 
 
 def first_batch(df: DataFrame, keys: str | Sequence[str], batch_col: str = "batch_id", name: str = "first_batch") -> DataFrame:

@@ -48,6 +48,7 @@ NOT_NULL = [
     ("fact_video_stat", "likecount"),
     ("dim_video_query", "video_id"),
     ("dim_video_query", "query_id"),
+    ("run_log", "start_date"),
 ]
 MAX_LENGTH = [
     ("dim_language", "default_audio_language", 10),
@@ -85,15 +86,23 @@ def foreign_key_violations(df: DataFrame, column: str, parent: DataFrame, parent
     return orphans.agg(F.count(F.lit(1)).alias("violations"))
 
 
-def constraint_violations(mart: Mart, run_log: DataFrame) -> DataFrame:
-    """One row per declared rule: ``table_name, column_name, rule, violations``."""
-    tables = {name: mart.public(name) for name in mart.tables}
-    tables["run_log"] = run_log
+def constraint_violations(mart: Mart, run_log: DataFrame, added: Mart | None = None) -> DataFrame:
+    """One row per declared rule: ``table_name, column_name, rule, violations``.
+
+    With ``added``, rows that a load is about to bring into ``mart``, only these rows, the rows that share their keys and
+    their parents are looked at.
+    """
+    tables = {name: mart.public(name) for name in mart.tables} | {"run_log": run_log}
+    rows = tables if added is None else {name: added.public(name) for name in added.tables} | {"run_log": run_log}
     parts = []
     for table, col in PRIMARY_KEYS:
-        parts.append(_row(primary_key_violations(tables[table], col), table, col, "primary_key"))
+        keyed = tables[table].select(col)
+        if added is not None and table != "run_log":
+            new = rows[table].select(col)
+            keyed = keyed.join(new, col, "left_semi").union(new.where(F.col(col).isNull()))
+        parts.append(_row(primary_key_violations(keyed, col), table, col, "primary_key"))
     for table, col, parent in FOREIGN_KEYS:
-        parts.append(_row(foreign_key_violations(tables[table], col, tables[parent], col), table, col, "foreign_key"))
+        parts.append(_row(foreign_key_violations(rows[table], col, tables[parent], col), table, col, "foreign_key"))
     # NOT NULL and length rules of one table share a single pass over it.
     by_table: dict[str, list] = {}
     for table, col in NOT_NULL:
@@ -102,7 +111,7 @@ def constraint_violations(mart: Mart, run_log: DataFrame) -> DataFrame:
         by_table.setdefault(table, []).append(("max_length", col, F.count_if(F.length(F.col(col)) > n)))
     for table, rules in by_table.items():
         counts = [F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"), n.alias("violations")) for rule, col, n in rules]
-        parts.append(tables[table].agg(F.array(*counts).alias("rules")).select(F.lit(table).alias("table_name"), F.inline("rules")))
+        parts.append(rows[table].agg(F.array(*counts).alias("rules")).select(F.lit(table).alias("table_name"), F.inline("rules")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipmart.operators.discovery import MIN_SUBSCRIBERS, TOP_K, channel_deciders, flatten_hits, topic_list, unique_responses
+from clipmart.operators.mart import Mart
 from clipmart.operators.merge import first_batch
 
 
@@ -255,3 +257,112 @@ def duration_bands(dim_video: DataFrame) -> DataFrame:
                " + 3600 * extract(hour from video_duration) + 86400 * extract(day from video_duration)").alias("_s")
     )
     return v.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("videos"), (F.sum("_s") / 3600.0).alias("total_hours"))
+
+
+def described_facts(mart: Mart) -> DataFrame:
+    """Each video fact with title, language, channel title and publication day through the mart's keys, and its topics."""
+    topics = mart["dim_video_query"].groupBy("video_id").agg(F.count(F.lit(1)).alias("topics"))
+    j = (
+        mart.public("fact_video_stat")
+        .join(mart["dim_video"].select("video_id", "video_title", "lang_id"), "video_id", "left")
+        .join(mart.public("dim_language"), "lang_id", "left")
+        .join(mart["dim_channel"].select("channel_id", "channel_title"), "channel_id", "left")
+        .join(mart["dim_date"].select("date_id", "date"), "date_id", "left")
+        .join(topics, "video_id", "left")
+    )
+    return j.select(
+        "video_id", "video_title", "default_audio_language", "channel_title", "date", "viewcount", "likecount", "commentcount",
+        F.coalesce("topics", F.lit(0)).cast("long").alias("topics"),
+    )
+
+
+# ---- reports over discovery and staging --------------------------------------------------------
+
+
+def hit_outcomes(
+    search: DataFrame, topics: DataFrame, watermarks: DataFrame, channels: DataFrame, videos: DataFrame, staged_videos: DataFrame, facts: DataFrame
+) -> DataFrame:
+    """Every search hit with the step of discovery, staging or loading that dropped it, or ``loaded``.
+
+    Hits are flattened once and carry their marks through the steps, so each has one outcome. Windows hold the answers of
+    one run and topic.
+    """
+    answer = Window.partitionBy("batch_id", "query")
+    asked = F.struct("requested_at", "response_id")
+    answers = unique_responses(search.select("response_id", "batch_id", "query", "requested_at", "type", "event_type"))
+    answers = answers.withColumn("_chosen", asked == F.max(asked).over(answer))
+    answers = answers.join(topic_list(topics).withColumn("_topic", F.lit(True)), "query", "left")
+    scoped = F.col("_chosen") & (F.col("type") == "video") & (F.col("event_type") == "completed") & F.col("_topic").isNotNull()
+    scope = answers.select("response_id", F.coalesce(scoped, F.lit(False)).alias("_scope"))
+    hits = flatten_hits(unique_responses(search)).join(scope, "response_id")
+    hits = hits.withColumn("_scope", F.coalesce(F.col("_scope") & (F.col("kind") == "video") & F.col("video_id").isNotNull(), F.lit(False)))
+    hits = hits.join(F.broadcast(watermarks.select("batch_id", "watermark")), "batch_id", "left")  # a row for each run
+    timely = F.col("watermark").isNull() | F.coalesce(F.date_trunc("second", F.col("published_at")) >= F.col("watermark"), F.lit(False))
+    hits = hits.withColumn("_timely", F.col("_scope") & timely)
+    place = F.row_number().over(Window.partitionBy("batch_id", "query", "_timely").orderBy("rank", "response_id"))
+    hits = hits.withColumn("_top", F.col("_timely") & (place <= TOP_K))
+
+    passing = channel_deciders(channels).where(F.col("subscriber_count") >= MIN_SUBSCRIBERS).select("batch_id", "channel_id", F.lit(True).alias("_passes"))
+    details = videos.select("batch_id", F.col("id").alias("video_id")).distinct().withColumn("_details", F.lit(True))
+    staged = staged_videos.select("batch_id", "video_id", F.lit(True).alias("_staged"))
+    loaded = facts.select("video_id", F.lit(True).alias("_fact"))
+    hits = hits.join(passing, ["batch_id", "channel_id"], "left").join(details, ["batch_id", "video_id"], "left")
+    hits = hits.join(staged, ["batch_id", "video_id"], "left").join(loaded, "video_id", "left")
+    outcome = (
+        F.when(~F.col("_scope"), "out_of_scope").when(~F.col("_timely"), "before_watermark").when(~F.col("_top"), "below_top")
+        .when(F.col("_passes").isNull(), "failed_gate").when(F.col("_details").isNull(), "no_details").when(F.col("_staged").isNull(), "rejected")
+        .when(F.col("_fact").isNull(), "no_fact").otherwise("loaded")
+    )
+    return hits.select("response_id", "rank", "batch_id", "query", "video_id", outcome.alias("outcome"))
+
+
+def new_releases(pairs: DataFrame, staged_videos: DataFrame, staged_channels: DataFrame) -> DataFrame:
+    """Per topic, the videos that a run both linked and staged for the first time, with that run's details."""
+    found = pairs.join(staged_videos.select("batch_id", "video_id"), ["batch_id", "video_id"])
+    first = found.groupBy("query", "video_id").agg(F.min("batch_id").alias("batch_id"))
+    titles = staged_channels.select("batch_id", "channel_id", "channel_title")
+    rows = first.join(staged_videos, ["batch_id", "video_id"]).join(titles, ["batch_id", "channel_id"], "left")
+    return rows.select("batch_id", "query", "video_id", "video_title", "channel_title", "published_at", "video_duration", "viewcount")
+
+
+def topic_retention(videos_by_topic: DataFrame, scope_hits: DataFrame) -> DataFrame:
+    """Share of a topic's surviving videos that its next answer lists again, per run and topic."""
+    later = F.lead("batch_id").over(Window.partitionBy("query").orderBy("batch_id"))
+    rows = videos_by_topic.select("query", "batch_id", later.alias("next_batch_id"), "video_ids")
+    rows = rows.where(F.col("next_batch_id").isNotNull() & (F.size("video_ids") > 0))
+    listed = scope_hits.select("query", F.col("batch_id").alias("next_batch_id"), "video_id").distinct().withColumn("_kept", F.lit(1))
+    each = rows.select("query", "batch_id", "next_batch_id", F.explode("video_ids").alias("video_id")).join(listed, ["query", "next_batch_id", "video_id"], "left")
+    return each.groupBy("query", "batch_id", "next_batch_id").agg(F.count(F.lit(1)).alias("surviving"), F.count("_kept").alias("kept")).withColumn(
+        "retention", F.col("kept") / F.col("surviving")
+    )
+
+
+def subscriber_growth(snapshots: DataFrame) -> DataFrame:
+    """Change in a channel's subscribers between consecutive snapshots, with the hours between them."""
+    w = Window.partitionBy("channel_id").orderBy("batch_id")
+    s = snapshots.select(
+        "channel_id", "batch_id", F.lag("batch_id").over(w).alias("prev_batch_id"),
+        (F.col("subscriber_count") - F.lag("subscriber_count").over(w)).alias("subscriber_gain"),
+        ((F.unix_micros("fetched_at") - F.lag(F.unix_micros("fetched_at")).over(w)) / F.lit(3.6e9)).alias("hours"),
+    )
+    return s.where(F.col("prev_batch_id").isNotNull())
+
+
+def topic_views_timeline(snapshots: DataFrame, links: DataFrame) -> DataFrame:
+    """Per topic and run, how many of its videos were observed so far and the sum of their latest known views.
+
+    Each snapshot adds its video's change since the one before, so the state after a run is a running total over one row
+    for each topic and run. ``links`` holds ``query_text, video_id``.
+    """
+    w = Window.partitionBy("video_id").orderBy("batch_id")
+    views = F.col("viewcount").cast("decimal(38,0)")
+    steps = snapshots.select(
+        "video_id", "batch_id", (views - F.coalesce(F.lag(views).over(w), F.lit(0))).alias("views"), F.lag(F.lit(1)).over(w).isNull().cast("int").alias("videos")
+    )
+    per_run = links.join(steps, "video_id").groupBy("query_text", "batch_id").agg(F.sum("videos").alias("videos"), F.sum("views").alias("views"))
+    runs = snapshots.select(F.col("batch_id").alias("run")).distinct()
+    first = per_run.groupBy("query_text").agg(F.min("batch_id").alias("_first"))
+    grid = first.join(F.broadcast(runs), F.col("run") >= F.col("_first")).select("query_text", F.col("run").alias("batch_id"))
+    so_far = Window.partitionBy("query_text").orderBy("batch_id")
+    full = grid.join(per_run, ["query_text", "batch_id"], "left")
+    return full.select("query_text", "batch_id", F.sum("videos").over(so_far).alias("videos"), F.sum("views").over(so_far).cast("decimal(38,0)").alias("views"))

@@ -20,7 +20,7 @@ from clipmart.operators.merge import pick_per_key
 from clipmart.plans import jobs
 from clipmart.plans.extract import extract
 from clipmart.session import configure, work_dir
-from clipmart.sources.landed import landed_batches, read_landed
+from clipmart.sources.landed import landed_batches, landed_state, read_landed
 from clipmart.sources.store import MartStore
 
 
@@ -51,9 +51,7 @@ class Context:
         folder and mode; later queries of the session read the same committed mart until a landed
         table changes.
         """
-        tables = (self.landed.run_log, self.landed.topics, self.landed.search, self.landed.videos, self.landed.channels)
-        landed = tuple(tuple(t.agg(F.count("*"), F.max("_metadata.file_modification_time")).first()) for t in tables)
-        key = (id(self.spark), self.spark.conf.get("spark.checkpoint.dir", ""), self.data_dir, channel_facts, landed)
+        key = (id(self.spark), self.spark.conf.get("spark.checkpoint.dir", ""), self.data_dir, channel_facts, landed_state(self.spark, self.data_dir))
         store = _STORES.get(key)
         if store is None:
             store = MartStore(self.spark, work_dir(self.spark, "mart"), channel_facts=channel_facts)
@@ -452,27 +450,41 @@ def audio_language_guess(spark, data_dir):
 
 
 def mart_rebuild_from_history(spark, data_dir):
+    return reports.described_facts(_ctx(spark, data_dir).store.current())
+
+
+def hit_outcomes(spark, data_dir):
     c = _ctx(spark, data_dir)
-    s = c.store
-    f = s.public("fact_video_stat")
-    v = s.public("dim_video").select("video_id", "video_title", "lang_id")
-    lang = s.public("dim_language")
-    ch = s.public("dim_channel").select("channel_id", "channel_title")
-    d = s.public("dim_date").select("date_id", "date")
-    topics = s.public("dim_video_query").groupBy("video_id").agg(F.count(F.lit(1)).alias("topics"))
-    j = (
-        f.join(v, "video_id", "left")
-        .join(lang, "lang_id", "left")
-        .join(ch, "channel_id", "left")
-        .join(d, "date_id", "left")
-        .join(topics, "video_id", "left")
-    )
-    return j.select(
-        "video_id", "video_title", "default_audio_language", "channel_title", "date", "viewcount", "likecount", "commentcount",
-        F.coalesce("topics", F.lit(0)).cast("long").alias("topics"),
+    return reports.hit_outcomes(
+        c.landed.search, c.landed.topics, c.ex.watermarks, c.landed.channels, c.landed.videos,
+        c.store.read_staging("videos"), c.mart("fact_video_stat"),
     )
 
 
+def new_release_report(spark, data_dir):
+    """Newly found videos of each topic; the report of a run is its partition of the written table."""
+    s = _ctx(spark, data_dir).store
+    rows = reports.new_releases(s.read_staging("queries"), s.read_staging("videos"), s.read_staging("channels"))
+    folder = work_dir(spark, "releases")
+    rows.hint("rebalance", F.col("batch_id")).write.partitionBy("batch_id").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def topic_retention(spark, data_dir):
+    ex = _ctx(spark, data_dir).ex
+    return reports.topic_retention(discovery.videos_by_topic(ex.in_scope_answers, ex.gated), ex.scope_hits)
+
+
+def channel_subscriber_growth(spark, data_dir):
+    return reports.subscriber_growth(staging.channel_snapshots(_ctx(spark, data_dir).landed.channels))
+
+
+def topic_views_timeline(spark, data_dir):
+    c = _ctx(spark, data_dir)
+    links = reports.topic_videos(c.mart("dim_query"), c.mart("dim_video_query"))
+    return reports.topic_views_timeline(staging.video_snapshots(c.landed.videos), links)
+
+
 # ---- whole jobs ------------------------------------------------------------------------------
 
 

@@ -2,7 +2,7 @@
 
 * ``extract_to_staging`` - landed runs to run-partitioned staging and quarantined rejects.
 * ``mart_refresh``       - pending runs' staging onto the current mart, in the original load
-                           order, written per attempt and committed at the end, then checked.
+                           order, written per attempt, checked, and committed at the end.
 * ``catch_up``           - the incremental job over any number of runs in one pass: read the
                            watermark from the run log, extract, refresh, then log the runs.
 * ``daily_run``          - the same for one run, as a scheduler would call it each day.
@@ -34,15 +34,16 @@ from clipmart.operators.staging import (
 )
 from clipmart.plans.extract import Extraction, extract
 from clipmart.sources.landed import Landed, landed_batches
-from clipmart.sources.store import MartStore
+from clipmart.sources.store import Commit, MartStore
 
 LB = schemas.LOADED_BATCH
 
 
-def _runs_frame(spark: SparkSession, runs) -> DataFrame:
+def runs_frame(spark: SparkSession, runs) -> DataFrame:
     if isinstance(runs, DataFrame):
         return runs.select(F.col("batch_id").cast("long")).distinct()
-    return spark.createDataFrame([(int(b),) for b in sorted(set(runs))], "batch_id long")
+    ids = F.array(*[F.lit(int(b)) for b in sorted(set(runs))]).cast("array<bigint>")
+    return spark.range(0, 1, 1, 1).select(F.explode(ids).alias("batch_id"))
 
 
 def _run_ids(df: DataFrame) -> list[int]:
@@ -64,7 +65,7 @@ def extract_to_staging(
     """
     run_ids = None if runs is None else (runs if not isinstance(runs, DataFrame) else _run_ids(runs))
     scoped = landed if run_ids is None else landed.only_runs(run_ids)
-    scope = landed_batches(landed) if run_ids is None else _runs_frame(spark, run_ids)
+    scope = landed_batches(landed) if run_ids is None else runs_frame(spark, run_ids)
     ex = extract(scoped, run_log=run_log)
     # The gated hits feed all three staging tables and the parsed details feed staging and the
     # rejects; keep them for the job instead of recomputing per table. Staged channels are derived
@@ -107,6 +108,12 @@ class RefreshReport:
     attempt: str
 
 
+def fact_rows(store: MartStore, channels: DataFrame, dim_date: DataFrame, current: DataFrame, load_date) -> DataFrame:
+    if store.channel_facts == "replace":
+        return m.channel_fact_versions(channels, dim_date, load_date)
+    return m.new_channel_facts(channels, dim_date, current, load_date)
+
+
 def mart_refresh(
     spark: SparkSession,
     store: MartStore,
@@ -114,117 +121,94 @@ def mart_refresh(
     load_date: _dt.date | None = None,
     rebuild_from: int | None = None,
 ) -> RefreshReport:
-    """Apply staged runs to the mart, in the original task order, then check integrity.
+    """Apply staged runs to the mart, in the original task order, check their rows, then make them visible.
 
-    The staged runs after the last applied one are applied, and ``runs`` if given, on top of the
-    current mart; applying a run again, or no run, inserts and updates nothing. With
-    ``rebuild_from`` the mart is taken as it was before that run and every staged run from it on
-    is applied again, so a run redone after later ones gives the mart of an uninterrupted history.
-    Each dimension is read back before a later table uses its keys.
+    Applied are the staged runs after the last applied one, and those of ``runs`` that were not applied yet; of staging,
+    only their partitions are read, and the rows that waited for a parent. Applying a run again, or no run, inserts and
+    updates nothing. If a run comes after later ones, or with ``rebuild_from``, the mart is taken as it was before that run
+    and every staged run from it on is applied again, which gives the mart of an uninterrupted history. Each dimension is
+    read back before a later table uses its keys. A mart with a repeated key or a key without its row never becomes visible.
     """
     staged_ids = _run_ids(store.staged_runs())
-    chain = store.committed()
-    last = chain[-1][1] if chain else None
+    applied = store.applied_runs()
+    last = max(applied, default=None)
+    asked = [] if runs is None else _run_ids(runs) if isinstance(runs, DataFrame) else [int(b) for b in runs]
+    # Runs whose refresh was lost after staging come along; one that stopped while it was staged waits until it is staged again.
+    pending_ids = [b for b in staged_ids if b not in applied and (last is None or b > last or b in asked)]
+    if rebuild_from is None and pending_ids and last is not None and pending_ids[0] < last:
+        rebuild_from = pending_ids[0]
     if rebuild_from is not None:
-        before = [a for a, lb in chain if lb < rebuild_from]
-        base_last = max([lb for _, lb in chain if lb < rebuild_from], default=None)
-        # Everything after the base is applied again, also runs of a commit that spanned the redone run.
-        pending_ids = [b for b in staged_ids if base_last is None or b > base_last]
-    else:
-        asked = [] if runs is None else _run_ids(runs) if isinstance(runs, DataFrame) else [int(b) for b in runs]
-        # Runs whose refresh was lost after staging come along.
-        pending_ids = sorted({*asked, *(b for b in staged_ids if last is None or b > last)})
-        before = [a for a, _ in chain]
-        base_last = last
-    attempt = store.new_attempt()
-    if not pending_ids:
-        empty = spark.createDataFrame([], "batch_id long, table_name string, inserted long, updated long")
-        return RefreshReport(empty, _checked(spark, store), attempt)
-
-    upto = max(pending_ids[-1], base_last or pending_ids[-1])
-    first_new = pending_ids[0] if base_last is None else base_last + 1
-    current = m.Mart({n: store.read_mart(n, before) for n in schemas.MART_TABLES})
-    pending = _runs_frame(spark, pending_ids)
-    # A run that stopped while it was staged is left out until it is staged again.
-    complete = F.col("batch_id").isin([b for b in staged_ids if b <= upto])
-    staged = m.Staged(
-        videos=store.read_staging("videos").where(complete),
-        channels=store.read_staging("channels").where(complete),
-        queries=store.read_staging("queries").where(complete),
-    )
-    pending_channels = staged.channels.join(F.broadcast(pending), "batch_id", "left_semi")
-    # A channel of the pending runs takes its latest staged version among all applied runs, so
-    # applying an older run again never reverts a newer title. Channels still missing are added.
-    missing = absent_rows(staged.channels.select("channel_id"), current["dim_channel"], "channel_id")
-    touched = pending_channels.select("channel_id").union(missing).distinct()
-    channel_rows = staged.channels.join(touched, "channel_id", "left_semi")
-    new_channel_rows = pending_channels.where(F.col("batch_id") >= F.lit(first_new))
-    written = before + [attempt]
+        pending_ids = [b for b in staged_ids if b >= rebuild_from]
+    attempt, commits = store.new_attempt(), store.commits()
+    before = None if rebuild_from is None else rebuild_from - 1
+    if not pending_ids and rebuild_from is None:
+        counts = runs_frame(spark, asked).crossJoin(spark.createDataFrame([(n,) for n in schemas.MART_TABLES], "table_name string"))
+        return RefreshReport(counts.select("*", F.lit(0).cast("long").alias("inserted"), F.lit(0).cast("long").alias("updated")), checked(spark, store), attempt)
+
+    current = store.current(commits, before)
+    this = Commit(attempt, rebuild_from, tuple(pending_ids), False)
+    staged = m.Staged(*(store.read_staging(name, pending_ids) for name in ("videos", "channels", "queries")))
 
     def visible(name: str) -> DataFrame:
-        return store.read_mart(name, written)
+        return store.read_mart(name, [*commits, this])
 
     # channels
-    store.write_mart("dim_channel", m.load_dim_channel(channel_rows, current["dim_channel"]), attempt)
+    store.write_mart("dim_channel", m.changed_channels(staged.channels, current["dim_channel"]), attempt)
     # channel days, then video days
     store.write_mart("dim_date", m.new_dates(staged.channels, staged.videos, current["dim_date"]), attempt)
     # languages and topics
     store.write_mart("dim_language", m.new_languages(staged.videos, current["dim_language"]), attempt)
     store.write_mart("dim_query", m.new_queries(staged.queries, current["dim_query"]), attempt)
     # videos (language keys read back), links, video facts, channel facts; facts wait for their channel's row
-    known = staged.channels.join(visible("dim_channel").select("channel_id"), "channel_id", "left_semi")
     store.write_mart("dim_video", m.new_videos(staged.videos, current["dim_video"], visible("dim_language")), attempt)
-    store.write_mart(
-        "dim_video_query",
-        m.new_links(staged.queries, visible("dim_query"), visible("dim_video"), current["dim_video_query"]),
-        attempt,
-    )
-    store.write_mart(
-        "fact_video_stat",
-        m.new_video_facts(staged.videos, known, visible("dim_date"), current["fact_video_stat"], load_date),
-        attempt,
-    )
-    if store.channel_facts == "replace":
-        cf = m.replaced_channel_facts(channel_rows, visible("dim_date"), current["fact_channel_stat"], load_date)
+    waiting = {name: store.read_log(name, commits, before) for name in schemas.WAITING}
+    queries = staged.queries.unionByName(waiting["waiting_links"].drop(LB))
+    store.write_mart("dim_video_query", m.new_links(queries, visible("dim_query"), visible("dim_video"), current["dim_video_query"]), attempt)
+    links = m.waiting_links(staged.queries, visible("dim_video"))
+    store.write_mart("waiting_links", absent_rows(links, waiting["waiting_links"], ["query", "video_id"]), attempt)
+    channel_log = store.read_log("dim_channel", [*commits, this])
+    known = channel_log.select("channel_id", F.col(LB).alias("batch_id"))
+    videos = staged.videos.unionByName(waiting["waiting_videos"].drop(LB))
+    store.write_mart("fact_video_stat", m.new_video_facts(videos, known, visible("dim_date"), current["fact_video_stat"], load_date), attempt)
+    fresh = absent_rows(staged.videos, current["dim_video"], "video_id")
+    store.write_mart("waiting_videos", m.waiting_videos(fresh, channel_log), attempt)
+    store.write_mart("fact_channel_stat", fact_rows(store, staged.channels, visible("dim_date"), current["fact_channel_stat"], load_date), attempt)
+
+    violations = checked(spark, store, this)
+    store.commit(attempt, pending_ids, rebuild_from)
+    counted = runs_frame(spark, {*asked, *pending_ids})
+    return RefreshReport(_refresh_counts(store, attempt, counted, staged.channels, current["dim_channel"]), violations, attempt)
+
+
+def checked(spark: SparkSession, store: MartStore, new: Commit | None = None) -> DataFrame:
+    """Violations of every declared rule, one row each: of the whole mart, or of what an attempt is about to bring.
+
+    A repeated key or one that names no row stops the attempt; missing and over-long values are only reported.
+    """
+    if new is None:
+        found = constraint_violations(store.current(), store.run_log())
     else:
-        cf = m.new_channel_facts(known, visible("dim_date"), current["fact_channel_stat"], load_date)
-    store.write_mart("fact_channel_stat", cf, attempt)
-    store.commit(attempt, first_new, upto)
-
-    counts = _refresh_counts(store, attempt, pending, new_channel_rows, current["dim_channel"])
-    return RefreshReport(counts, _checked(spark, store), attempt)
-
-
-def _checked(spark: SparkSession, store: MartStore) -> DataFrame:
-    """Count the violations of every declared rule now; one row per rule."""
-    found = constraint_violations(store.current(), store.run_log())
-    return spark.createDataFrame(found.collect(), found.schema)
-
-
-def _require_keys(report: RefreshReport) -> None:
-    """Fail if a key is repeated or names no row; missing and over-long values are only reported."""
-    broken = report.violations.where("violations > 0 and rule in ('primary_key', 'foreign_key')").collect()
-    if broken:
-        raise ValueError("the mart has broken keys: " + ", ".join(f"{r['table_name']}.{r['column_name']} ({r['violations']})" for r in broken))
+        added = m.Mart({name: store.read_log(name, [new]) for name in schemas.MART_TABLES})
+        found = constraint_violations(store.current([*store.commits(), new]), store.run_log(), added)
+    rows = found.collect()
+    broken = [r for r in rows if r["violations"] and r["rule"] in ("primary_key", "foreign_key")]
+    if new is not None and broken:
+        raise ValueError("the mart would have broken keys: " + ", ".join(f"{r['table_name']}.{r['column_name']} ({r['violations']})" for r in broken))
+    return spark.createDataFrame(rows, found.schema)
 
 
 def _refresh_counts(store: MartStore, attempt: str, pending: DataFrame, pending_channels: DataFrame, dim_before: DataFrame) -> DataFrame:
+    """Rows that an attempt inserted and updated, per run and table."""
     changes = m.channel_versions(pending_channels, dim_before)
     parts = []
     for name in schemas.MART_TABLES:
         if name == "dim_channel":
-            ins = changes.where("inserted").groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted"))
-            upd = changes.where("updated").groupBy("batch_id").agg(F.count(F.lit(1)).alias("updated"))
-            row = pending.join(ins, "batch_id", "left").join(upd, "batch_id", "left")
-        elif store.channel_facts == "replace" and name == "fact_channel_stat":
-            ins = pending_channels.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted"))
-            row = pending.join(ins, "batch_id", "left").withColumn("updated", F.lit(0))
+            found = changes.groupBy("batch_id").agg(F.count_if("inserted").alias("inserted"), F.count_if("updated").alias("updated"))
         else:
-            rows = store.read_mart(name, [attempt])
-            ins = rows.groupBy(F.col(LB).alias("batch_id")).agg(F.count(F.lit(1)).alias("inserted"))
-            row = pending.join(ins, "batch_id", "left").withColumn("updated", F.lit(0))
+            rows = store.read_log(name, [Commit(attempt, None, (), False)])
+            found = rows.groupBy(F.col(LB).alias("batch_id")).agg(F.count(F.lit(1)).alias("inserted"), F.lit(0).alias("updated"))
         parts.append(
-            row.select(
+            pending.join(found, "batch_id", "left").select(
                 "batch_id",
                 F.lit(name).alias("table_name"),
                 F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
@@ -263,7 +247,6 @@ def catch_up(
     log = store.run_log().unionByName(to_log)
     ex = extract_to_staging(spark, landed, store, runs=span, run_log=log)
     report = mart_refresh(spark, store, runs=span, load_date=load_date)
-    _require_keys(report)
     store.log_runs(to_log)
     return RunReport(ex, report, span)
 
@@ -314,9 +297,9 @@ def resume_after_stop(
 ) -> DataFrame:
     """Redo landed runs missing from the store's run log; completed runs are not extracted again.
 
-    The stopped runs' staging partitions are replaced, and the mart is re-applied from the earliest
-    stopped run on (later runs' staging is reused as written), so keys and first-seen rows come out
-    as in an uninterrupted history. ``start_dates`` (``run_id, start_date``) supplies the start
+    The stopped runs' staging partitions are replaced. What the mart held before the earliest of them
+    stays; later runs are applied again from their staging as written, so keys and first-seen rows
+    come out as in an uninterrupted history. ``start_dates`` (``run_id, start_date``) supplies the start
     times to log; a run without one is logged at its earliest request time. Returns the redone runs.
     """
     todo = stopped_runs(landed, store.run_log())
@@ -325,10 +308,10 @@ def resume_after_stop(
         return todo
     if start_dates is None:
         start_dates = landed.search.groupBy(F.col("batch_id").alias("run_id")).agg(F.min("requested_at").alias("start_date"))
-    redo = _runs_frame(spark, ids).join(start_dates.withColumnRenamed("run_id", "batch_id"), "batch_id", "left")
+    redo = runs_frame(spark, ids).join(start_dates.withColumnRenamed("run_id", "batch_id"), "batch_id", "left")
     to_log = redo.select(F.col("batch_id").alias("run_id"), "start_date")
     # Watermarks come from completed runs only: one redone run must not hide hits of the next.
     extract_to_staging(spark, landed, store, runs=ids, run_log=store.run_log())
-    _require_keys(mart_refresh(spark, store, load_date=load_date, rebuild_from=ids[0]))
+    mart_refresh(spark, store, load_date=load_date, rebuild_from=ids[0])
     store.log_runs(to_log)
     return todo

@@ -168,6 +168,27 @@ MART_TABLES = (
     "fact_channel_stat",
 )
 
+# Staged rows that wait for a parent: links for their video, videos for their channel's row.
+WAITING = {
+    "waiting_links": STAGE_QUERIES,
+    "waiting_videos": STAGE_VIDEOS,
+}
+
+# Tables that the mart store keeps as logs of changes, and the key whose rows a correction replaces together.
+STORED = {name: MART[name] for name in MART_TABLES} | WAITING
+UNIT = {
+    "dim_channel": "channel_id",
+    "dim_date": "date_id",
+    "dim_language": "lang_id",
+    "dim_query": "query_id",
+    "dim_video": "video_id",
+    "dim_video_query": "video_id",
+    "fact_video_stat": "video_id",
+    "fact_channel_stat": "channel_id",
+    "waiting_links": "video_id",
+    "waiting_videos": "video_id",
+}
+
 # Column that records which run added (or last rewrote) a mart row; it is kept in storage only.
 LOADED_BATCH = "loaded_batch"
 
@@ -176,6 +197,11 @@ def columns(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields]
 
 
+def corrected(name: str) -> StructType:
+    """Schema of the keys of a table that corrections name."""
+    return StructType([STORED[name][UNIT[name]], StructField("attempt", STR, True)])
+
+
 def extended(schema: StructType, *fields: tuple[str, object]) -> StructType:
     """A copy of ``schema`` with extra nullable fields (``StructType.add`` would change it in place)."""
     return StructType(list(schema.fields) + [StructField(n, t, True) for n, t in fields])

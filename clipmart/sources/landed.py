@@ -76,3 +76,14 @@ def landed_batches(landed: Landed) -> DataFrame:
         .where(F.col("batch_id").isNotNull())
         .distinct()
     )
+
+
+def landed_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Size, number of files and time of change of each landed table, from the file system alone; it changes when a table does."""
+    state = []
+    for name in schemas.LANDED:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        summary = files.getContentSummary(path)
+        state.append((summary.getLength(), summary.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(state)

@@ -85,13 +85,8 @@ def staging_to_mart(spark: SparkSession, store: MartStore, checkpoint: str):
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         runs = _run_ids(batch)
-        if not runs:
-            return
-        last = store.last_applied()
-        if last is not None and min(runs) <= last:
-            # A run arrived after later ones were applied: re-apply from it to keep run order.
-            jobs.mart_refresh(spark, store, rebuild_from=min(runs))
-        else:
+        if runs:
+            # A run that arrives after later ones were applied has them applied again on top of it.
             jobs.mart_refresh(spark, store, runs=runs)
 
     q = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -4,7 +4,7 @@ import datetime as dt
 
 from clipmart import schemas
 from clipmart.operators.mart import Mart, empty_mart
-from clipmart.operators.quality import FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, PRIMARY_KEYS, constraint_violations
+from clipmart.operators.quality import constraint_violations
 
 
 def test_violations(spark):
@@ -19,7 +19,7 @@ def test_violations(spark):
     t["dim_video_query"] = frame("dim_video_query", [("v3", 1, 1)])
     run_log = spark.createDataFrame([(1, dt.datetime(2026, 1, 1)), (1, dt.datetime(2026, 1, 1))], schemas.RUN_LOG)
     got = {(r["table_name"], r["column_name"], r["rule"]): r["violations"] for r in constraint_violations(Mart(t), run_log).collect()}
-    assert len(got) == len(PRIMARY_KEYS) + len(FOREIGN_KEYS) + len(NOT_NULL) + len(MAX_LENGTH)
+    assert len(got) == 41
     nonzero = {k: v for k, v in got.items() if v}
     assert nonzero == {
         ("dim_language", "lang_id", "primary_key"): 2,
