@@ -33,6 +33,7 @@ from clipmart.operators.staging import (
     video_rows_with_reason,
 )
 from clipmart.plans.extract import Extraction, extract
+from clipmart.sources.json_responses import RESPONSES, read_landed_json, unreadable
 from clipmart.sources.landed import Landed, landed_batches
 from clipmart.sources.store import Commit, MartStore
 
@@ -89,6 +90,17 @@ def extract_to_staging(
     return ex
 
 
+def extract_json_to_staging(spark: SparkSession, topics: str, responses: dict[str, str], run_log: DataFrame, store: MartStore) -> DataFrame:
+    """Extraction from JSON input to the staging tables; returns the documents that could not be read, as ``source, document``.
+
+    They are kept beside the staging tables, under a folder for each table of responses.
+    """
+    extract_to_staging(spark, read_landed_json(spark, topics, responses, run_log), store)
+    for name in RESPONSES:
+        unreadable(spark, responses[name], name).write.mode("overwrite").parquet(store.path("unreadable", name))
+    return spark.read.schema("source string, document string").parquet(*[store.path("unreadable", name) for name in RESPONSES])
+
+
 def staging_counts(store: MartStore, runs: DataFrame) -> DataFrame:
     """Per run: staged videos, channels and topic links, and rejected rows (zeros included)."""
 

@@ -2,8 +2,9 @@
 
 import pytest
 
-from clipmart.plans import catalog
+from clipmart.plans import catalog, upkeep
 from clipmart.plans.catalog_sql import REFERENCE_SQL
+from clipmart.plans.upkeep_sql import UPKEEP_SQL
 from clipmart.testing.compare import diff, duckdb_views, spark_rows, sql_rows
 
 # Query name -> catalogue function, for names that differ from the function.
@@ -15,24 +16,24 @@ FUNCTIONS = {
 }
 # Approximate queries are compared by tolerance in their own tests.
 APPROXIMATE = {"approx_distinct_channels_per_topic", "approx_distinct_videos_per_batch"}
-SLOW = {"stream_responses_to_staging", "stream_staging_to_mart", "jdbc_roundtrip", "resume_after_stop", "incremental_run"}
+SLOW = {"stream_responses_to_staging", "stream_staging_to_mart", "jdbc_roundtrip", "resume_after_stop", "incremental_run", "rollback_stopped_runs", "channel_takedown"}
 
 
 def _check(spark, data_dir, name):
-    fn = FUNCTIONS.get(name) or getattr(catalog, name)
+    fn = FUNCTIONS.get(name) or getattr(upkeep, name, None) or getattr(catalog, name)
     df = fn(spark, data_dir)
     cols = [c for c in df.columns if c != "created_at"]
     con = duckdb_views(data_dir)
-    msg = diff(spark_rows(df, cols), sql_rows(con, REFERENCE_SQL[name], cols))
+    msg = diff(spark_rows(df, cols), sql_rows(con, (REFERENCE_SQL | UPKEEP_SQL)[name], cols))
     assert not msg, f"{name}: {msg}"
 
 
-@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - APPROXIMATE))
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL | UPKEEP_SQL) - APPROXIMATE))
 def test_matches_reference_sql(spark, small_dir, name):
     _check(spark, small_dir, name)
 
 
-@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - APPROXIMATE - SLOW))
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL | UPKEEP_SQL) - APPROXIMATE - SLOW))
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
 
