@@ -25,7 +25,7 @@ WORDS = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}
 # The same for texts without the characters of NOT_PLAIN, for which the standard library's faster classes agree.
 PLAIN_WORDS = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?[^\w\s]+|\s+(?!\S)|\s+")
 NOT_PLAIN = re.compile("[^\t-\r -^`-~À-ÖØ-öø-ÿ]")
-MOST_KEPT_WORDS = 600_000  # of a task's memory of encoded words; it starts anew beyond
+MOST_KEPT_BYTES = 48_000_000  # of a task's memory of encoded words; it starts anew beyond
 
 
 def _byte_characters() -> list[str]:
@@ -107,7 +107,7 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        special = self.vocabulary.special
+        special, self.kept_bytes = self.vocabulary.special, 0
         self.known = {token: i for i, token in enumerate(special)}
         self.ids, self.starts, self.lengths = np.array([*special.values()], np.int32), np.arange(len(special)), np.ones(len(special), np.int64)
 
@@ -118,13 +118,14 @@ class Encoder:
         return [w for part in self.splitter.split(text) for w in ([part] if part in self.vocabulary.special else find(part))]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        if len(self.known) > MOST_KEPT_WORDS:
+        if self.kept_bytes > MOST_KEPT_BYTES:
             self.forget()
         split = [self.words(t or "") for t in texts]
         new = list({w: None for words in split for w in words if w not in self.known})
         if new:
             ids, offsets = merge_words([w.encode() for w in new], self.vocabulary)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.kept_bytes += sum(map(len, new)) + 130 * len(new)  # an entry of the dictionary and its ids
             self.starts = np.concatenate([self.starts, offsets[:-1] + len(self.ids)])
             self.lengths = np.concatenate([self.lengths, np.diff(offsets)])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
@@ -146,23 +147,33 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", decodes: str | None = None) -> DataFrame:
     """Add `n_tokens` and `token_ids` (unsigned 32-bit little-endian integers, packed) to every row.
 
+    With `decodes`, a boolean column of that name takes the place of the text and tells whether the ids decode to it.
+
     The whole text is encoded; no special tokens are added, those spelled out in the text are recognised. A null text
-    is an empty one and has no tokens. Other columns pass unchanged; columns of the two new names are replaced.
+    is an empty one and has no tokens. Other columns pass unchanged; columns of the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer or default_tokenizer()))
-    kept = docs.drop("n_tokens", "token_ids")
+    rows = docs.drop("n_tokens", "token_ids", *([decodes] if decodes else []))
+    kept = rows.drop(text) if decodes else rows
+
+    columns_kept = kept.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
         for batch in slices(batches, text):
-            ids = encoder.encode(batch.column(text).to_pylist())
-            columns = [*batch.columns, pa.array(map(len, ids), pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "n_tokens", "token_ids"])
-
-    return kept.mapInArrow(run, schema_with(kept, "n_tokens long, token_ids binary"))
+            texts = batch.column(text).to_pylist()
+            ids = encoder.encode(texts)
+            columns = [*(batch.column(c) for c in columns_kept), pa.array(map(len, ids), pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
+            if decodes:
+                columns.append(pa.array([decode_ids(x, shared.value) == (t or "") for x, t in zip(ids, texts)], pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = schema_with(kept, "n_tokens long, token_ids binary" + (f", `{decodes}` boolean" if decodes else ""))
+    names = schema.names
+    return rows.mapInArrow(run, schema)
 
 
 def decode(tokens: DataFrame, tokenizer: str | None = None, into: str = "decoded") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipmart.llm.storage import saved
+from clipmart.llm.storage import discard, saved
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps take turns until the links are stars around their lowest nodes. Each turn is
     written to the shared folder of the session, so a lost executor costs no earlier turn. Links with a null end,
-    repeated links and links of a node to itself change nothing.
+    repeated links and links of a node to itself change nothing. Earlier turns are deleted.
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
     stars = saved(links.where("a <> b").select(high.alias("node"), low.alias("other")).distinct(), "links")
@@ -33,6 +33,7 @@ def components(links: DataFrame) -> DataFrame:
         large = _lowest(both).where("other > node").select(F.col("other").alias("node"), F.least("low", "node").alias("other")).distinct()
         near = _lowest(large)
         small = near.where("other <> low").select(F.col("other").alias("node"), F.col("low").alias("other"))
-        stars = saved(small.union(near.select("node", F.col("low").alias("other"))).distinct(), "links")
+        earlier, stars = stars, saved(small.union(near.select("node", F.col("low").alias("other"))).distinct(), "links")
+        discard(earlier)
     found = stars.select("node", F.col("other").alias("component"))
     return found.union(found.select("component", "component").distinct())

@@ -18,15 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clipmart.llm.arrowtext import mix, shingle_hashes, slices, word_hashes
 from clipmart.llm.cell_tables import COUNTED, MARKED, add_counts, cells_of, marked, merge_tables, table_rows
 from clipmart.llm.components import components
-from clipmart.llm.storage import saved
+from clipmart.llm.storage import discard, saved
 
 SHINGLE_WORDS = 5
 PERCENT = 75  # least Jaccard coefficient
 MOST_MATCHES = 3
+PLACE_BITS = 30  # of a shingle's place in its set
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,28 +52,31 @@ def _profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Set size and signature of every document, and how many documents have shingles of each cell."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, names = np.zeros(COUNTED, np.int64), ["doc_id", "size", "signature", "part", "cells"]
+        table, kind = np.zeros(COUNTED, np.int64), pa.null()
         for batch in slices(batches, "text"):
             values, rows, sizes = shingle_sets(batch.column("text"))
             table += np.bincount(cells_of(values, COUNTED), minlength=COUNTED)
             none = pa.nulls(batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signatures(values, rows, sizes)), none.cast(pa.int32()), none.cast(pa.binary())], names=names)
+            found = [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(signatures(values, rows, sizes))]
+            kind = batch.column("doc_id").type
+            yield pa.RecordBatch.from_arrays([*found, none.cast(pa.int32()), none.cast(pa.binary())], names=schema.names)
         rows = [*table_rows(np.minimum(table, 65535).astype(np.uint16))]
         none = pa.nulls(len(rows), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], names=names)
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(rows), kind), none, none, none, pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], names=schema.names)
 
-    rows = saved(docs.mapInArrow(run, "doc_id bigint, size bigint, signature bigint, part int, cells binary"), "shingles")
-    return rows.where("part is null").select("doc_id", "size", "signature"), merge_tables(rows.where("part is not null").select("part", "cells"), add_counts, COUNTED, np.uint16)
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("key bigint, size bigint, signature bigint, part int, cells binary").fields])
+    rows = saved(docs.withColumn("key", F.xxhash64("doc_id", "text")).mapInArrow(run, schema), "shingles")
+    return rows.where("part is null").select("doc_id", "key", "size", "signature"), merge_tables(rows.where("part is not null").select("part", "cells"), add_counts, COUNTED, np.uint16)
 
 
-def _prefixes(docs: DataFrame, frequency: np.ndarray, shared: np.ndarray | None) -> DataFrame:
-    """The shingles of each distinct set's prefix: `token`, `set`, set `size`, `place` in the order and `matches`, the k
-    of the set. With `shared`, only shingles of marked cells."""
-    send = docs.sparkSession.sparkContext.broadcast
-    tables = send((frequency, shared))
+def _prefixes(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
+    """The shingles of each distinct set's prefix: `token`, `set` and `shape`, which packs the set's size, the shingle's
+    place in the order and the set's k, so that a row is small when it is shuffled."""
+    table = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency, shared = tables.value
+        frequency = table.value
         known: set[int] = set()
         for batch in slices(batches, "text"):
             values, rows, sizes = shingle_sets(batch.column("text"))
@@ -95,28 +100,37 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, shared: np.ndarray | None)
             matches = costs.argmin(0) + 1
             matches = np.minimum(matches, np.maximum((PERCENT * sizes + 99) // 100, 1))
             keep = place < (least + matches - 1)[rows]
-            if shared is not None:
-                keep &= shared[cells_of(values, MARKED)] > 0
             at = rows[keep]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[keep].view(np.int64)), pa.array(owners[at]), pa.array(sizes[at].astype(np.int32)), pa.array(place[keep].astype(np.int32)), pa.array(matches[at].astype(np.int32))],
-                names=["token", "set", "size", "place", "matches"],
-            )
+            shape = sizes[at] << PLACE_BITS + 2 | place[keep] << 2 | matches[at]
+            yield pa.RecordBatch.from_arrays([pa.array(values[keep].view(np.int64)), pa.array(owners[at]), pa.array(shape)], names=["token", "set", "shape"])
 
-    return docs.select("text").mapInArrow(run, "token bigint, set bigint, size int, place int, matches int")
+    return docs.select("text").mapInArrow(run, "token bigint, set bigint, shape bigint")
 
 
-def _can_link(a: str, b: str, matches: Column) -> Column:
-    """Whether two sets can reach the threshold if this is one of the first `matches` shingles that they share."""
-    left = F.least(*(F.col(f"{x}.size") - F.col(f"{x}.place") - 1 for x in (a, b)))
-    return (left + matches) * (100 + PERCENT) >= PERCENT * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+def _size(shape: str) -> Column:
+    return F.shiftright(shape, PLACE_BITS + 2)
+
+
+def _place(shape: str) -> Column:
+    return F.shiftright(shape, 2).bitwiseAND((1 << PLACE_BITS) - 1)
+
+
+def _matches(a: str, b: str) -> Column:
+    """How many shingles the prefixes of two sets must share: the lower k of the two."""
+    return F.least(*(F.col(x).bitwiseAND(3) for x in (a, b)))
+
+
+def _can_link(a: str, b: str) -> Column:
+    """Whether two sets can reach the threshold if this is one of the first shingles that they share, by their shapes."""
+    left = F.least(*(_size(x) - _place(x) - 1 for x in (a, b)))
+    return (left + _matches(a, b)) * (100 + PERCENT) >= PERCENT * (_size(a) + _size(b))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, profile: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that reach the threshold. Only the texts of one document for each set are read again."""
     pairs = saved(pairs, "shingles")
     ends = pairs.select(F.col("a").alias("signature")).union(pairs.select("b")).distinct()
-    wanted = marked(profile.join(ends, "signature").groupBy("signature").agg(F.min("doc_id").alias("doc_id")).select(F.xxhash64(F.coalesce("doc_id", F.lit(-1)))))
+    wanted = marked(profile.join(ends, "signature").groupBy("signature").agg(F.min("doc_id").alias("doc_id")).select(F.xxhash64("doc_id")))
     table = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +141,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, profile: DataFrame) -> DataFram
                 texts = [x.tobytes() for x in np.split(values, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays([pa.array(signatures(values, rows, sizes)), pa.array(texts, pa.binary())], names=["signature", "shingles"])
 
-    keyed = docs.select(F.xxhash64(F.coalesce("doc_id", F.lit(-1))).alias("key"), "text")
+    keyed = docs.select(F.xxhash64("doc_id").alias("key"), "text")
     sets = keyed.mapInArrow(run, "signature bigint, shingles binary").join(ends, "signature", "left_semi").dropDuplicates(["signature"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,50 +155,67 @@ def _verified(pairs: DataFrame, docs: DataFrame, profile: DataFrame) -> DataFram
 
     sets = saved(sets, "shingles")
     sides = pairs.join(sets.select(F.col("signature").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("signature").alias("b"), F.col("shingles").alias("y")), "b")
-    return saved(sides.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "shingles")
+    links = saved(sides.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "shingles")
+    discard(pairs, sets)
+    return links
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`doc_id`, `n_shingles` and `component_id`, the lowest id reachable by links, for every row.
-
-    Documents link when their sets of shingles have a Jaccard coefficient of PERCENT hundredths or more. Words are
-    runs without white space, A-Z lower-cased; a text of fewer words than a shingle is one shingle, and one without
-    words is an empty set that links with nothing. Documents with equal sets are one in the join. Rows with a null id
-    take part and get the lowest id of their component, null if none has one.
-    """
-    docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+def _components(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `key` (a hash of id and text), set `size` and `component` of every row; null for rows without words."""
     profile, frequency = _profile(docs)
     profile = profile.withColumn("signature", F.when(F.col("size") > 0, F.col("signature")))
-    tokens = _prefixes(docs, frequency, None).groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high"))
-    tokens = saved(_prefixes(docs, frequency, marked(tokens.where("low <> high").select("token"))), "shingles")
-
-    center = F.min(F.struct((F.col("place") / F.col("size")).alias("before"), "set", "size", "place", "matches")).alias("c")
-    centers = tokens.groupBy("token").agg(center, F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high").select("token", "c.*")
-    stars = tokens.alias("x").join(centers.alias("y"), "token").where(F.expr("x.set <> y.set") & _can_link("x", "y", F.least("x.matches", "y.matches")))
-    links = _verified(stars.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct(), docs, profile)
+    # One shuffle brings the sets that share a shingle together; shingles of one set only end here.
+    tokens = _prefixes(docs, frequency).repartition("token")
+    center = F.min(F.struct((_place("shape") / _size("shape")).alias("before"), "set", "shape")).alias("c")
+    centers = tokens.groupBy("token").agg(center, F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
+    centers = centers.select("token", F.col("c.set").alias("center"), F.col("c.shape").alias("center_shape"))
+    shared = saved(tokens.join(centers, "token"), "shingles")
+    stars = shared.where((F.col("set") != F.col("center")) & _can_link("shape", "center_shape"))
+    links = _verified(stars.select(F.least("set", "center").alias("a"), F.greatest("set", "center").alias("b")).distinct(), docs, profile)
 
     # Sets that are still apart: of each two that share a shingle, one at least is not with that shingle's center.
     groups = components(links)
-    grouped = tokens.join(groups.select(F.col("node").alias("set"), "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    home = centers.select("token", "set").join(groups.select(F.col("node").alias("set"), "component"), "set", "left").select("token", F.coalesce("component", "set").alias("home"))
-    grouped = saved(grouped.join(home, "token"), "shingles")
-    away = grouped.where("component <> home")
-    apart = F.expr("x.component <> y.component and (x.set < y.set or y.component = y.home)")
-    matches = F.least("x.matches", "y.matches")
-    pairs = away.alias("x").join(grouped.alias("y"), (F.col("x.token") == F.col("y.token")) & apart & _can_link("x", "y", matches))
-    pairs = pairs.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"), matches.alias("needed"), F.col("x.token").alias("token")).distinct()
+    own = groups.select(F.col("node").alias("set"), "component")
+    homes = groups.select(F.col("node").alias("center"), F.col("component").alias("home"))
+    grouped = shared.join(own, "set", "left").join(homes, "center", "left")
+    grouped = grouped.select("token", "set", "shape", F.coalesce("component", "set").alias("component"), F.coalesce("home", "center").alias("home"))
+    away = saved(grouped.where("component <> home"), "shingles")
+    others = grouped.join(away.select("token").distinct(), "token", "left_semi")
+    x, y = (df.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "shape", "component", "home")]) for df, side in ((away, "x"), (others, "y")))
+    apart = F.expr("component_x <> component_y and (set_x < set_y or component_y = home_y)")
+    pairs = x.join(y, "token").where(apart & _can_link("shape_x", "shape_y"))
+    pairs = pairs.select(F.least("set_x", "set_y").alias("a"), F.greatest("set_x", "set_y").alias("b"), _matches("shape_x", "shape_y").alias("needed"), "token").distinct()
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("met"), F.first("needed").alias("needed")).where("met >= needed").select("a", "b")
-    groups = components(links.union(_verified(pairs, docs, profile)))
+    more = _verified(pairs, docs, profile)
+    discard(shared, away)
+    groups = components(links.union(more))
 
     groups = groups.select(F.col("node").alias("signature"), "component")
-    profile = profile.join(groups, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
-    lowest = profile.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return profile.join(lowest, "component", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return profile.join(groups, "signature", "left").select("doc_id", "key", "size", F.coalesce("component", "signature").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """`doc_id`, `n_shingles` and `component_id`, the lowest id reachable by links, for every row.
+
+    Documents link when their sets of shingles have a Jaccard coefficient of PERCENT hundredths or more. Words are
+    runs without white space, A-Z lower-cased; a text of fewer words than a shingle is one shingle, and one without
+    words is an empty set that links with nothing. Documents with equal sets are one in the join. Ids may be numbers or
+    texts. Rows with a null id take part and get the lowest id of their component, null if none has one.
+    """
+    found = _components(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
+    lowest = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return found.join(lowest, "component", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of docs without those that link to a document of a lower id. Rows that share an id count as one
-    document, of which one row stays; rows without an id all stay."""
-    kept = near_duplicates(docs, doc_id, text).where("component_id = doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.where(F.col(doc_id).isNotNull()).join(kept, F.col(doc_id) == F.col("kept_id")).drop("kept_id")
-    return rows.dropDuplicates([doc_id]).union(docs.where(F.col(doc_id).isNull()))
+    """The rows of docs without those that link to a row of a lower id, directly or through others.
+
+    Rows with one id and different texts are different documents; of rows with equal id and text one stays. Documents
+    without words all stay. A row without an id stays only if no row of its group has one. Columns are as in docs.
+    """
+    found = _components(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    kept = found.where("component is not null").groupBy("component").agg(first).select("first.key")
+    kept = kept.union(found.where("component is null").select("key")).distinct()
+    rows = docs.select(F.xxhash64(doc_id, text).alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(kept, "key").dropDuplicates(["key"]).select("row.*")
