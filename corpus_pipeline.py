@@ -12,10 +12,21 @@ from clipmart.llm import bpe, decontaminate, language, line_dedup, ngram_join
 from clipmart.session import work_dir
 
 
+LEAST_SCORE = 0.5  # mean chance of a document's language over its words
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a known language; those without letters or text go."""
-    found = language.identify(docs, language.fit_from(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Keep documents that are in one known language for the most part, and name it where the document doesn't.
+
+    Documents without letters or text go. Where no document names its language, all with a letter stay.
+    """
+    model = language.fit_from(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language.identify(rows, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    named = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return found.select(*[named if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,9 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text")).withColumn("ids", F.col("token_ids")))
-    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "source", "n_tokens", F.col("ids").alias("token_ids"), exact.alias("decodes"))
+    return bpe.encode(docs.select("doc_id", "source", "text"), decodes="decodes")
 
 
 STAGES = [
