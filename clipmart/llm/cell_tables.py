@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARTS = 64
-COUNTED, MARKED = 1 << 22, 1 << 24  # cells of the tables of counts and of marks
+COUNTED, MARKED = 1 << 24, 1 << 24  # cells of the tables of counts and of marks
 
 
 def cells_of(values: np.ndarray, size: int) -> np.ndarray:

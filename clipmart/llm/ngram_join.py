@@ -52,10 +52,10 @@ def _profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Set size and signature of every document, and how many documents have shingles of each cell."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, kind = np.zeros(COUNTED, np.int64), pa.null()
+        table, kind = np.zeros(COUNTED, np.uint32), pa.null()
         for batch in slices(batches, "text"):
             values, rows, sizes = shingle_sets(batch.column("text"))
-            table += np.bincount(cells_of(values, COUNTED), minlength=COUNTED)
+            np.add.at(table, cells_of(values, COUNTED), 1)
             none = pa.nulls(batch.num_rows)
             found = [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(signatures(values, rows, sizes))]
             kind = batch.column("doc_id").type
