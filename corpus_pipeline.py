@@ -23,10 +23,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = language.fit_from(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = language.identify(rows, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    named = F.coalesce("row.lang", "lang_pred").alias("lang")
-    return found.select(*[named if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
+    # Columns get names of their own, so that none of docs meets those that identify() adds.
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    found = language.identify(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]), model, text=names["text"])
+    found = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    return found.select(*[(F.coalesce(n, "lang_pred") if c == "lang" else F.col(n)).alias(c) for c, n in names.items()])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
