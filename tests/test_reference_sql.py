@@ -16,7 +16,7 @@ FUNCTIONS = {
 }
 # Approximate queries are compared by tolerance in their own tests.
 APPROXIMATE = {"approx_distinct_channels_per_topic", "approx_distinct_videos_per_batch"}
-SLOW = {"stream_responses_to_staging", "stream_staging_to_mart", "jdbc_roundtrip", "resume_after_stop", "incremental_run", "rollback_stopped_runs", "channel_takedown"}
+SLOW = {"stream_responses_to_staging", "stream_staging_to_mart", "jdbc_roundtrip", "resume_after_stop", "incremental_run", "rollback_stopped_runs", "channel_takedown", "late_details_repair"}
 
 
 def _check(spark, data_dir, name):
