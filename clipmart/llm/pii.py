@@ -40,6 +40,30 @@ def is_iban(match: Column) -> Column:
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
+# Characters of an international bank account number by country, as registered under ISO 13616.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """pattern: runs that it starts with are entered at their beginning only, so that long ones take linear time.
@@ -61,7 +85,7 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda m: F.length(digits(m)).between(9, 15), r"phone|\btel|call|mobile|fax", 0.6, 0.3),
 )
 MORE_KINDS = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", "", is_iban, r"iban|account|bank", 0.7, 0.3),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})\b", "", is_iban, r"iban|account|bank", 0.7, 0.3),
     Kind("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", "-", lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), r"ssn|social|security", 0.3, 0.5),
 )
 
