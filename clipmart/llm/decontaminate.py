@@ -2,7 +2,8 @@
 
 Runs of words that an item and a document share are the seeds. For each such pair the longest common stretch of unmarked
 words is found by Karp-Rabin hashes and marked, again and again; the share of the item's words that end up marked is
-its coverage, which stays high when the passages of an item were put in another order.
+its coverage, which stays high when the passages of an item were put in another order. An item shorter than a seed is one
+seed as a whole.
 """
 
 from __future__ import annotations
@@ -18,32 +19,41 @@ from pyspark.sql import functions as F
 from clipmart.llm.arrowtext import mix, powers, schema_with, shingle_hashes, slices, word_hashes
 
 SEED_WORDS = 5
+LEAST_WORDS = 2  # of an item; any text may hold a single word
 LEAST_COVERAGE = 0.75
 BLOCK_BYTES = 16_000_000  # of benchmark text that is sent to the tasks at once
 FILTER_BITS = 22
-FOUND = "array<struct<item_id: bigint, coverage: double, tiles: int>>"
 
 
 @dataclass(frozen=True)
 class Items:
     """Words and seeds of a bounded block of benchmark items."""
 
-    ids: list[int | None]
+    ids: list
     words: np.ndarray
     first: np.ndarray
     seeds: np.ndarray  # sorted
     owners: np.ndarray  # item of each seed
     possible: np.ndarray  # whether a seed with these low bits exists
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: hashes of items that are shorter than a seed, sorted, and these items
 
     @classmethod
-    def read(cls, ids: list[int | None], texts: list[str | None]) -> Items:
+    def read(cls, ids: list, texts: list[str | None]) -> Items:
         words, first = word_hashes(pa.array(texts, pa.string()))
         seeds, owners = shingle_hashes(words, first, SEED_WORDS)
-        long = np.diff(first)[owners] >= SEED_WORDS
+        counts = np.diff(first)
+        long = counts[owners] >= SEED_WORDS
         pairs = np.unique(np.stack([seeds[long], owners[long].astype(np.uint64)], 1), axis=0)
         possible = np.zeros(1 << FILTER_BITS, bool)
         possible[pairs[:, 0] & np.uint64(len(possible) - 1)] = True
-        return cls(ids, words, first, pairs[:, 0].copy(), pairs[:, 1].astype(np.int64), possible)
+        short = {}
+        for n in range(LEAST_WORDS, SEED_WORDS):
+            if (counts == n).any():
+                hashes, owners = shingle_hashes(words, first, n)
+                hashes, owners = hashes[counts[owners] == n], owners[counts[owners] == n]
+                order = np.argsort(hashes, kind="stable")
+                short[n] = hashes[order], owners[order]
+        return cls(ids, words, first, pairs[:, 0].copy(), pairs[:, 1].astype(np.int64), possible, short)
 
 
 def tile(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) -> tuple[int, int]:
@@ -88,9 +98,21 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) -> tuple[i
     return covered, tiles
 
 
+def _whole_items(words: np.ndarray, first: np.ndarray, items: Items) -> list[list[dict]]:
+    """For each row the items shorter than a seed that it holds as they are."""
+    found: list[list[dict]] = [[] for _ in range(len(first) - 1)]
+    for n, (hashes, owners) in items.short.items():
+        runs, rows = shingle_hashes(words, first, n)
+        held = (np.diff(first)[rows] >= n) & np.isin(runs, hashes)
+        for row, run in sorted(set(zip(rows[held].tolist(), runs[held].tolist()))):
+            low, high = (np.searchsorted(hashes, np.uint64(run), side) for side in ("left", "right"))
+            found[row] += [{"item_id": items.ids[i], "coverage": 1.0, "tiles": 1} for i in owners[low:high].tolist()]
+    return found
+
+
 def _leaks(column: pa.Array, items: Items) -> list[list[dict]]:
     words, first = word_hashes(column)
-    found: list[list[dict]] = [[] for _ in range(len(column))]
+    found = _whole_items(words, first, items)
     if len(words) < SEED_WORDS or not len(items.seeds):
         return found
     seeds, rows = shingle_hashes(words, first, SEED_WORDS)
@@ -125,16 +147,18 @@ def _leaks(column: pa.Array, items: Items) -> list[list[dict]]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", into: str = "leaks") -> DataFrame:
     """Add the benchmark items of which a document holds at least LEAST_COVERAGE of the words.
 
-    Words are lower-cased. Items of fewer than SEED_WORDS words, or without text, are never found; a null or short
-    document holds none. The benchmark goes to the tasks in blocks of bounded size, so any number of items can be
-    tested. Other columns pass unchanged; a column named like `into` is replaced.
+    Words are lower-cased. Items of fewer than SEED_WORDS words are found where all of their words stand together; those of
+    fewer than LEAST_WORDS, or without text, are never found. A null or empty document holds none. Item ids keep their type.
+    The benchmark goes to the tasks in blocks of bounded size, so any number of items can be tested. Other columns pass
+    unchanged; a column named like `into` is replaced.
     """
     size = benchmark.select(F.sum(F.octet_length(item_text))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text"))
+    items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text"))
     kept = [c for c in docs.columns if c != into]
-    docs = docs.select(*kept, F.lit(None).cast(FOUND).alias(into))
-    schema = schema_with(docs.select(*kept), f"`{into}` {FOUND}")
+    leaks = f"array<struct<item_id: {items.schema['id'].dataType.simpleString()}, coverage: double, tiles: int>>"
+    docs = docs.select(*kept, F.lit(None).cast(leaks).alias(into))
+    schema = schema_with(docs.select(*kept), f"`{into}` {leaks}")
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
         shared = docs.sparkSession.sparkContext.broadcast(Items.read([r["id"] for r in rows], [r["text"] for r in rows]))
