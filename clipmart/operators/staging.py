@@ -184,11 +184,11 @@ def stage_channels(channels: DataFrame, staged_videos: DataFrame, flattened: Dat
     return picked.select(*CHANNEL_STAGE_COLUMNS)
 
 
-def video_snapshots(videos: DataFrame) -> DataFrame:
-    """Every run's valid observation of each video's counters (latest fetch of the run)."""
-    rows = valid_videos(videos).select("video_id", "batch_id", "fetched_at", "response_id", "viewcount", "likecount", "commentcount")
+def video_snapshots(videos: DataFrame, *details: str) -> DataFrame:
+    """Every run's valid observation of each video's counters (latest fetch of the run), with further staged columns."""
+    rows = valid_videos(videos).select("video_id", "batch_id", "fetched_at", "response_id", "viewcount", "likecount", "commentcount", *details)
     picked = pick_per_key(rows, ["video_id", "batch_id"], ["fetched_at", "response_id"], latest=True)
-    return picked.select("video_id", "batch_id", "fetched_at", "viewcount", "likecount", "commentcount")
+    return picked.select("video_id", "batch_id", "fetched_at", "viewcount", "likecount", "commentcount", *details)
 
 
 def channel_snapshots(channels: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clipmart import schemas
 from clipmart.functions import counter_cast, description_truncate, duration_parse, duration_seconds, second_text, tags_state
 from clipmart.functions import timestamp_convert
-from clipmart.operators import clusters, discovery, language, mart, reports, sketches, staging
+from clipmart.operators import clusters, discovery, forecast, language, mart, reports, sketches, staging, tag_sets
 from clipmart.operators.merge import pick_per_key
 from clipmart.plans import jobs
 from clipmart.plans.extract import extract
@@ -266,6 +266,11 @@ def video_view_growth(spark, data_dir):
     return reports.video_view_growth(staging.video_snapshots(_ctx(spark, data_dir).landed.videos))
 
 
+def view_forecast(spark, data_dir, last_known_run=120):
+    """What each later snapshot's views were forecast to be, beside what they were."""
+    return forecast.forecast_views(staging.video_snapshots(_ctx(spark, data_dir).landed.videos, "published_at"), last_known_run)
+
+
 def trending_videos_per_batch(spark, data_dir):
     growth = reports.video_view_growth(staging.video_snapshots(_ctx(spark, data_dir).landed.videos))
     return reports.trending_videos(growth, 10)
@@ -425,6 +430,11 @@ def mart_views_by_topic_year(spark, data_dir):
     return reports.views_by_topic_year(c.mart("dim_query"), c.mart("dim_video_query"), c.mart("fact_video_stat"), c.mart("dim_date"))
 
 
+def frequent_tag_sets(spark, data_dir):
+    """Tags that many videos carry together: candidates for new search topics."""
+    return tag_sets.frequent_tag_sets(load_dim_video(spark, data_dir))
+
+
 def tag_counts_per_topic(spark, data_dir):
     c = _ctx(spark, data_dir)
     return reports.tag_counts_per_topic(c.mart("dim_query"), c.mart("dim_video_query"), c.mart("dim_video"))
