@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clipmart import schemas
 from clipmart.functions import counter_cast, description_truncate, duration_parse, duration_seconds, second_text, tags_state
 from clipmart.functions import timestamp_convert
-from clipmart.operators import clusters, discovery, forecast, language, mart, reports, sketches, staging, tag_sets
+from clipmart.operators import clusters, discovery, forecast, language, mart, priority, reports, sketches, staging, tag_sets
 from clipmart.operators.merge import pick_per_key
 from clipmart.plans import jobs
 from clipmart.plans.extract import extract
@@ -105,6 +105,11 @@ def query_pairs_explode(spark, data_dir):
     return _ctx(spark, data_dir).ex.pairs
 
 
+def topic_search_priority(spark, data_dir):
+    """The order in which to search the topics when the quota doesn't last for all."""
+    return priority.topic_search_priority(_ctx(spark, data_dir).ex.pairs)
+
+
 def distinct_video_ids(spark, data_dir):
     return _ctx(spark, data_dir).ex.wanted_videos
 
