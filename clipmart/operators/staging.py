@@ -28,14 +28,13 @@ def comment_count(statistics: Column) -> Column:
 
 
 def _parsed_videos(videos: DataFrame, n: int = DESCRIPTION_CHARS) -> DataFrame:
-    """Unique landed video rows with every typed staging column and the raw texts the checks need.
+    """Landed video rows with every typed staging column and what the checks need to know of the raw texts.
 
     Each field is parsed once here; the reject reason is then derived from these columns instead
     of re-parsing, which keeps the generated code small.
     """
-    r = unique_responses(videos)
     st = F.col("statistics")
-    return r.select(
+    return videos.select(
         "response_id",
         "batch_id",
         "fetched_at",
@@ -68,7 +67,8 @@ def video_rows_with_reason(videos: DataFrame, n: int = DESCRIPTION_CHARS) -> Dat
 
     Reasons, first that applies: missing_id, missing_field (title, channel, statistics, views or
     likes), bad_counter (a present counter that does not read), bad_duration, bad_timestamp.
-    Missing language, tags or comment count never reject; a missing comment count becomes 0.
+    Missing language, tags or comment count never reject; a missing comment count becomes 0. Repeated landings are removed
+    last, so that only the columns in use are read and shuffled.
     """
     p = _parsed_videos(videos, n)
     missing = (
@@ -88,7 +88,7 @@ def video_rows_with_reason(videos: DataFrame, n: int = DESCRIPTION_CHARS) -> Dat
     )
     comments = F.when(F.col("_no_comments"), F.lit(0).cast("bigint")).otherwise(F.col("_comments"))
     out = p.withColumn("commentcount", comments).withColumn("reject_reason", reason)
-    return out.select(*VIDEO_FLAT_COLUMNS, "reject_reason")
+    return unique_responses(out.select(*VIDEO_FLAT_COLUMNS, "reject_reason"))
 
 
 def videos_flatten(videos: DataFrame, n: int = DESCRIPTION_CHARS) -> DataFrame:
@@ -102,9 +102,8 @@ def channel_rows_with_reason(channels: DataFrame) -> DataFrame:
     Reasons, first that applies: missing_field (title, subscriber or video count), bad_counter,
     bad_timestamp. The description is kept whole.
     """
-    r = unique_responses(channels)
     st = F.col("statistics")
-    p = r.select(
+    p = channels.select(
         "response_id",
         "batch_id",
         "fetched_at",
@@ -122,7 +121,7 @@ def channel_rows_with_reason(channels: DataFrame) -> DataFrame:
         .when(F.col("subscriber_count").isNull() | F.col("video_count").isNull(), F.lit("bad_counter"))
         .when(F.col("published_at").isNull(), F.lit("bad_timestamp"))
     )
-    return p.withColumn("reject_reason", reason).drop("_no_counts")
+    return unique_responses(p.withColumn("reject_reason", reason).drop("_no_counts"))
 
 
 def channels_flatten(channels: DataFrame) -> DataFrame:

@@ -161,8 +161,9 @@ def approx_top_channels_by_hits(spark, data_dir):
 # ---- landed details and staging ----------------------------------------------------------------
 
 
-def _videos(spark, data_dir):
-    return discovery.unique_responses(_ctx(spark, data_dir).landed.videos)
+def _of_videos(spark, data_dir, *columns):
+    """Columns of each landed video response. Repeated landings are removed from these alone, so nothing else is shuffled."""
+    return discovery.unique_responses(_ctx(spark, data_dir).landed.videos.select("response_id", *columns))
 
 
 def videos_flatten(spark, data_dir):
@@ -185,15 +186,16 @@ def reject_counts_by_reason(spark, data_dir):
 
 def description_truncate_query(spark, data_dir):
     d = F.col("snippet.description")
-    return _videos(spark, data_dir).select(
-        "response_id", description_truncate(d, 250).alias("description"), F.length(d).cast("int").alias("original_chars")
+    return _of_videos(
+        spark, data_dir, description_truncate(d, 250).alias("description"), F.length(d).cast("int").alias("original_chars")
     )
 
 
 def counter_cast_query(spark, data_dir):
     st = F.col("statistics")
-    return _videos(spark, data_dir).select(
-        "response_id",
+    return _of_videos(
+        spark,
+        data_dir,
         counter_cast(st["viewCount"]).alias("viewcount"),
         counter_cast(st["likeCount"]).alias("likecount"),
         counter_cast(st["commentCount"]).alias("commentcount"),
@@ -202,8 +204,8 @@ def counter_cast_query(spark, data_dir):
 
 def duration_parse_query(spark, data_dir):
     d = F.col("contentDetails.duration")
-    return _videos(spark, data_dir).select(
-        "response_id", d.alias("duration_text"), duration_parse(d).alias("video_duration"), duration_seconds(d).alias("seconds")
+    return _of_videos(
+        spark, data_dir, d.alias("duration_text"), duration_parse(d).alias("video_duration"), duration_seconds(d).alias("seconds")
     )
 
 
@@ -213,24 +215,26 @@ def timestamp_convert_query(spark, data_dir):
     def one(df, source):
         t = F.col("snippet.publishedAt")
         ts = timestamp_convert(t)
-        return discovery.unique_responses(df).select(
+        rows = df.select(
             F.lit(source).alias("source"), "response_id", t.alias("published_text"), ts.alias("published_at"),
             second_text(ts).alias("published_second_text"),
         )
+        return discovery.unique_responses(rows)
 
     return one(c.landed.videos, "videos").unionByName(one(c.landed.channels, "channels"))
 
 
 def tags_array(spark, data_dir):
     t = F.col("snippet.tags")
-    return _videos(spark, data_dir).select(
-        "response_id", t.alias("tags"), tags_state(t).alias("tags_state"), F.size(t).cast("int").alias("tag_count")
+    return _of_videos(
+        spark, data_dir, t.alias("tags"), tags_state(t).alias("tags_state"), F.size(t).cast("int").alias("tag_count")
     ).withColumn("tag_count", F.when(F.col("tags").isNotNull(), F.col("tag_count")))
 
 
 def optional_field_defaults(spark, data_dir):
-    return _videos(spark, data_dir).select(
-        "response_id",
+    return _of_videos(
+        spark,
+        data_dir,
         F.col("snippet.defaultAudioLanguage").alias("default_audio_language"),
         staging.comment_count(F.col("statistics")).alias("commentcount"),
         F.col("snippet.tags").alias("tags"),

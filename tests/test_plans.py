@@ -1,5 +1,7 @@
 """Plan checks: no Python UDFs or cartesian products; filters and columns reach the scan."""
 
+import re
+
 import pytest
 
 from clipmart.plans import catalog
@@ -16,6 +18,10 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted(spark):
+    return spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+
+
 @pytest.mark.parametrize("name", PLAN_QUERIES)
 def test_no_python_udf_or_cartesian(spark, small_dir, name):
     text = plan(getattr(catalog, name)(spark, small_dir))
@@ -31,6 +37,20 @@ def test_run_filter_and_pruning_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<response_id:bigint,statistics:struct<viewCount:string>>" in plan(flat)
 
 
+@pytest.mark.parametrize(
+    "name, used, unused",
+    [
+        ("tags_array", "tags", ("title", "description", "statistics")),
+        ("optional_field_defaults", "defaultAudioLanguage", ("title", "description")),
+        ("video_stat_snapshots", "viewCount", ("description", "defaultAudioLanguage", "tags")),
+        ("channel_stat_snapshots", "subscriberCount", ("description",)),
+    ],
+)
+def test_only_needed_fields_are_read(spark, small_dir, name, used, unused):
+    schemas = re.findall("ReadSchema: .*", getattr(catalog, name)(spark, small_dir)._jdf.queryExecution().explainString(formatted(spark)))
+    assert schemas and all(used in s and not any(f"{u}:" in s for u in unused) for s in schemas), schemas
+
+
 def test_top_k_is_a_group_limit(spark, small_dir):
     text = plan(catalog.top_hits_per_topic(spark, small_dir))
     assert "WindowGroupLimit" in text
