@@ -19,7 +19,7 @@ from clipmart.operators import mart as m
 from clipmart.operators.merge import assign_keys
 from clipmart.plans import jobs
 from clipmart.plans.extract import extract
-from clipmart.session import work_dir
+from clipmart.session import work_dir, written
 from clipmart.sources.landed import Landed
 from clipmart.sources.store import LAST_STAGED, Commit, MartStore
 
@@ -28,13 +28,6 @@ LATE_HOURS = 24
 TABLES = ("videos", "channels", "queries")
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, computed once and read from a new folder under the checkpoint folder."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # ---- what changed -------------------------------------------------------------------------------
 
 
@@ -77,7 +70,7 @@ def restage(spark: SparkSession, landed: Landed, store: MartStore, runs: list[in
         staging_changes(sides[0][name], sides[1][name], key).select(F.lit(name).alias("source"), "*")
         for name, key in (("videos", "video_id"), ("channels", "channel_id"))
     ]
-    changes = _written(changes[0].union(changes[1]), "changes")
+    changes = written(changes[0].union(changes[1]), "changes")
     scope = scratch.staged_runs()
     for name in (*TABLES, LAST_STAGED):
         store.write_staging(name, scratch.read_staging(name), scope)
@@ -106,7 +99,7 @@ def correct(spark: SparkSession, store: MartStore, load_date: _dt.date | None =
     touched, notes = store.restaged_keys()
     if not notes:
         return False
-    touched = _written(touched, "touched")
+    touched = written(touched, "touched")
     runs, commits = store.applied_runs(), store.commits()
     attempt = store.new_attempt()
     this = Commit(attempt, None, (), True)
@@ -120,9 +113,9 @@ def correct(spark: SparkSession, store: MartStore, load_date: _dt.date | None =
         """Write the rows of keys for which the two differ in more than the day of loading."""
         unit = schemas.UNIT[name]
         columns = [c for c in [*schemas.columns(schemas.STORED[name]), LB] if c != "created_at"]
-        want = _written(want.select(*schemas.columns(schemas.STORED[name]), LB), name)
+        want = written(want.select(*schemas.columns(schemas.STORED[name]), LB), name)
         a, b = have.select(*columns), want.select(*columns)
-        keys = _written(a.exceptAll(b).union(b.exceptAll(a)).select(unit).distinct(), name)
+        keys = written(a.exceptAll(b).union(b.exceptAll(a)).select(unit).distinct(), name)
         if not keys.isEmpty():
             changed.append(name)
             store.write_corrected(name, keys, attempt)
@@ -157,7 +150,7 @@ def correct(spark: SparkSession, store: MartStore, load_date: _dt.date | None =
     first = [df.groupBy("channel_id").agg(F.min(LB).alias(LB)) for df in (have, want)]
     moved = first[0].exceptAll(first[1]).union(first[1].exceptAll(first[0])).select("channel_id").distinct()
     of_moved = staged["videos"].join(moved, "channel_id", "left_semi").select("video_id")
-    videos = _written(of("video").withColumnRenamed("id", "video_id").union(of_moved).distinct(), "videos")
+    videos = written(of("video").withColumnRenamed("id", "video_id").union(of_moved).distinct(), "videos")
     rows = {name: staged[name].join(videos, "video_id", "left_semi") for name in ("videos", "queries")}
     log = now("dim_channel")
     fresh = m.new_videos(rows["videos"], empty("dim_video"), now("dim_language"))
@@ -233,7 +226,7 @@ def take_down_channel(spark: SparkSession, landed: Landed, store: MartStore, cha
     """
     staged = {name: store.read_staging(name) for name in TABLES}
     hits = extract(landed, run_log=store.run_log()).gated.where(F.col("channel_id") == channel_id).select("video_id")
-    videos = _written(staged["videos"].where(F.col("channel_id") == channel_id).select("video_id").union(hits).distinct(), "erased")
+    videos = written(staged["videos"].where(F.col("channel_id") == channel_id).select("video_id").union(hits).distinct(), "erased")
     channels = spark.range(1).select(F.lit(channel_id).alias("channel_id"))
     units = {"video_id": videos, "channel_id": channels}
 
@@ -250,7 +243,7 @@ def take_down_channel(spark: SparkSession, landed: Landed, store: MartStore, cha
     tables |= {name: store.public(name) for name in ("dim_video", "dim_channel", "dim_video_query", "fact_video_stat", "fact_channel_stat")}
     for name, rows in tables.items():
         report = counts(name, rows) if report is None else report.union(counts(name, rows))
-    report = _written(report, "takedown")
+    report = written(report, "takedown")
 
     keys = videos.select(F.lit("video").alias("kind"), F.col("video_id").alias("id"))
     store.note_restaged(keys.union(channels.select(F.lit("channel"), "channel_id")))
@@ -275,7 +268,7 @@ def load_days(store: MartStore, table: str) -> int:
     The table is taken by its name and needs a column ``published_at``. Days that are there keep their key.
     """
     last = store.last_applied()
-    new = _written(m.add_days(store.spark.table(table), store.public("dim_date"), last or 0), "days")
+    new = written(m.add_days(store.spark.table(table), store.public("dim_date"), last or 0), "days")
     added = new.count()
     if added:
         attempt = store.new_attempt()

@@ -41,6 +41,17 @@ def test_topic_clusters_match_brute_force(spark):
     assert got == brute_force_clusters(pairs)
 
 
+def test_topic_clusters_of_a_long_chain_have_a_plan_as_short_as_of_a_pair(spark):
+    def found(topics):
+        links = [(f"t{i:02d}", f"v{j}") for i in range(topics) for j in (i, i + 1)]
+        return clusters.topic_clusters(spark.createDataFrame(links, "query string, video_id string"))
+
+    pair, chain = found(2), found(40)
+    assert {tuple(r) for r in chain.collect()} == {(f"t{i:02d}", "t00", 40) for i in range(40)}
+    lines = [len(df._jdf.queryExecution().optimizedPlan().toString().splitlines()) for df in (pair, chain)]
+    assert lines[0] == lines[1]
+
+
 def test_top_channels_exact_threshold(spark):
     # 100 hits: 'big' has 50, 'one' exactly 1 (= 1%), NULL channels are never reported (made up).
     rows = [("big",)] * 50 + [("one",)] + [(f"c{i}",) for i in range(39)] + [(None,)] * 10
