@@ -1,6 +1,8 @@
 """Flattening, defaults and rejects on hand-built landed rows (made up for the tests)."""
 
 from tests.landed_rows import channel, landed, video
+from clipmart import schemas
+from clipmart.operators import mart
 from clipmart.operators import staging as s
 
 
@@ -47,3 +49,23 @@ def test_one_row_per_run_and_video_latest_fetch(spark):
     wanted = spark.createDataFrame([(1, "v")], "batch_id long, video_id string")
     rows = s.stage_videos(L.videos, wanted).collect()
     assert len(rows) == 1 and rows[0]["viewcount"] == 9
+
+
+def aggregates(df):
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+
+
+def test_details_are_shuffled_once_to_be_staged(spark):
+    L = landed(spark, [], [], [video(1, 1, "v", "c"), video(1, 1, "v", "c")], [channel(1, 1, "c"), channel(1, 1, "c")])
+    wanted = spark.createDataFrame([(1, "v", "c")], "batch_id long, video_id string, channel_id string")
+    for staged in (s.stage_videos(L.videos, wanted), s.video_snapshots(L.videos), s.channel_snapshots(L.channels)):
+        assert len(aggregates(staged)) == 1 and staged.count() == 1
+
+
+def test_facts_are_picked_without_the_texts_of_videos_and_channels(spark):
+    videos, channels = (spark.createDataFrame([], x) for x in (schemas.STAGE_VIDEOS, schemas.STAGE_CHANNELS))
+    days = spark.createDataFrame([], "date date, date_id int")
+    facts = mart.new_video_facts(videos, channels, days, spark.createDataFrame([], "video_id string"))
+    assert not [line for line in aggregates(facts) if "video_description" in line]
+    facts = mart.new_channel_facts(channels, days, spark.createDataFrame([], "channel_id string"))
+    assert not [line for line in aggregates(facts) if "channel_description" in line]
