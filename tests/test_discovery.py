@@ -74,3 +74,10 @@ def test_rank_is_position_and_repeats_kept(spark):
     assert rows == [(1, "a"), (2, "b"), (3, "a")]
     pairs = extract(L).pairs
     assert pairs.count() == 0
+
+
+def test_titles_of_hits_are_not_carried_along(spark):
+    L = landed(spark, ["q"], [search(1, 1, "q", [hit("v", "c", iso(ts(1)))]), search(2, 1, "q", None)], [], [])
+    answers = d.in_scope_answers(L.search, L.topics)
+    assert answers.schema["items"].dataType.elementType["snippet"].dataType.names == ["channelId", "publishedAt"]
+    assert [tuple(r) for r in d.search_hits(L.search).select("response_id", "rank", "video_id", "channel_id").collect()] == [(1, 1, "v", "c")]
