@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipmart.operators.discovery import MIN_SUBSCRIBERS, TOP_K, channel_deciders, flatten_hits, topic_list, unique_responses
+from clipmart.operators.discovery import MIN_SUBSCRIBERS, TOP_K, channel_deciders, search_hits, topic_list, unique_responses
 from clipmart.operators.mart import Mart
 from clipmart.operators.merge import first_batch
 
@@ -294,7 +294,7 @@ def hit_outcomes(
     answers = answers.join(topic_list(topics).withColumn("_topic", F.lit(True)), "query", "left")
     scoped = F.col("_chosen") & (F.col("type") == "video") & (F.col("event_type") == "completed") & F.col("_topic").isNotNull()
     scope = answers.select("response_id", F.coalesce(scoped, F.lit(False)).alias("_scope"))
-    hits = flatten_hits(unique_responses(search)).join(scope, "response_id")
+    hits = search_hits(search).join(scope, "response_id")
     hits = hits.withColumn("_scope", F.coalesce(F.col("_scope") & (F.col("kind") == "video") & F.col("video_id").isNotNull(), F.lit(False)))
     hits = hits.join(F.broadcast(watermarks.select("batch_id", "watermark")), "batch_id", "left")  # a row for each run
     timely = F.col("watermark").isNull() | F.coalesce(F.date_trunc("second", F.col("published_at")) >= F.col("watermark"), F.lit(False))
