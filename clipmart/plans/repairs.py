@@ -47,34 +47,33 @@ def touched_keys(videos: DataFrame, channels: DataFrame, queries: DataFrame) ->
     return found.distinct()
 
 
-def staging_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Per (run, key) whose staged row differs, ``change``: added, removed or changed. Two NULLs are equal."""
+def differing_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Per (run, key) whose staged row differs, the ``old`` and the ``new`` row, NULL where there is none. Two NULLs are equal."""
     old, new = (df.select("batch_id", key, F.struct(*df.columns).alias(side)) for df, side in ((before, "old"), (after, "new")))
-    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    both = old.join(new, ["batch_id", key], "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    return both.select("batch_id", F.col(key).alias("id"), change.alias("change"))
+    return old.join(new, ["batch_id", key], "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
 def restage(spark: SparkSession, landed: Landed, store: MartStore, runs: list[int]) -> DataFrame:
     """Extract runs anew and replace their staging; returns ``source, batch_id, id, change`` of videos and channels.
 
-    The new rows are first written elsewhere and compared, so that the keys of all changed rows are known before any
-    row is replaced. Other runs' staging stays as it is.
+    The new rows are first written elsewhere and compared, each table once, so that the keys of all changed rows are known
+    before any row is replaced. Other runs' staging stays as it is.
     """
     scratch = MartStore(spark, work_dir(spark, "restaged"))
     jobs.extract_to_staging(spark, landed, scratch, runs=runs, run_log=store.run_log())
-    sides = [{name: s.read_staging(name, runs) for name in TABLES} for s in (store, scratch)]
-    differing = [[a[name].exceptAll(b[name]) for name in TABLES] for a, b in (sides, sides[::-1])]
-    store.note_restaged(touched_keys(*differing[0]).union(touched_keys(*differing[1])).distinct())
-    changes = [
-        staging_changes(sides[0][name], sides[1][name], key).select(F.lit(name).alias("source"), "*")
-        for name, key in (("videos", "video_id"), ("channels", "channel_id"))
-    ]
-    changes = written(changes[0].union(changes[1]), "changes")
+    before, after = ({name: s.read_staging(name, runs) for name in TABLES} for s in (store, scratch))
+    videos = written(differing_rows(before["videos"], after["videos"], "video_id"), "changes")
+    channels = written(differing_rows(before["channels"], after["channels"], "channel_id"), "changes")
+    links = {"old": before["queries"].exceptAll(after["queries"]), "new": after["queries"].exceptAll(before["queries"])}
+    old, new = (touched_keys(*(df.where(F.col(side).isNotNull()).select(f"{side}.*") for df in (videos, channels)), links[side]) for side in links)
+    store.note_restaged(old.union(new).distinct())
     scope = scratch.staged_runs()
     for name in (*TABLES, LAST_STAGED):
         store.write_staging(name, scratch.read_staging(name), scope)
-    return changes
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed").alias("change")
+    return videos.select(F.lit("videos").alias("source"), "batch_id", F.col("video_id").alias("id"), change).union(
+        channels.select(F.lit("channels").alias("source"), "batch_id", F.col("channel_id").alias("id"), change)
+    )
 
 
 # ---- the mart's rows of changed keys --------------------------------------------------------------

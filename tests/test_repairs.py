@@ -60,6 +60,13 @@ def test_mart_as_of_earlier_runs(loaded):
     assert [titles(store, n) for n in (1, 2, 3)] == [{"c1": "One"}, {"c1": "One at 2", "c2": "Two"}, {"c1": "One at 3", "c2": "Two at 3"}]
 
 
+def test_restaged_tables_are_compared_once(spark):
+    a, b = (spark.createDataFrame(rows, "batch_id long, video_id string, video_title string") for rows in (
+        [(1, "same", None), (1, "gone", "x"), (1, "titled", None)], [(1, "same", None), (1, "titled", "y"), (2, "new", "z")]))
+    found = {r["video_id"]: (r["old"] and r["old"]["video_title"], r["new"] and r["new"]["video_title"]) for r in repairs.differing_rows(a, b, "video_id").collect()}
+    assert found == {"gone": ("x", None), "titled": (None, "y"), "new": (None, "z")}
+
+
 def test_late_details_are_carried_into_the_mart(spark, loaded, scratch):
     L, before = loaded
     store = before.copy_to(f"{scratch}/s")
