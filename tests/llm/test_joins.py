@@ -1,11 +1,13 @@
 """Operators that compare documents with each other, against brute-force versions. All texts are made up for the tests."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 
-from clipmart.llm import components, line_dedup, ngram_join, passages, vectors
+from clipmart.llm import cell_tables, components, line_dedup, ngram_join, passages, vectors
 
 
 def lowest_by_links(ids, links):
@@ -141,3 +143,23 @@ def test_near_lines_without_spaces(spark):
     lines = ["今天的天气非常好我们去公园散步", "今天的天气非常好我们去海园散步", "สวัสดีครับยินดีต้อนรับ", "สวัสดีครับยินดีต้อนรบ", "新しいiPhone 15を昨日買いました", "新しいiPhone 16を昨日買いました", "天气好", "天气坏"]
     docs = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()) == [1, 3, 5]
+
+
+def test_hashes_of_short_texts_take_little_memory():
+    program = """
+import tracemalloc
+import pyarrow as pa
+from clipmart.llm import ngram_join
+texts = pa.array(["one two three four five six"])
+tracemalloc.start()
+ngram_join.shingle_sets(texts)
+print(tracemalloc.get_traced_memory()[1])
+"""
+    assert int(subprocess.run([sys.executable, "-c", program], check=True, capture_output=True, text=True).stdout) < 1_000_000
+
+
+def test_counts_stop_at_their_highest():
+    table = np.zeros(8, np.uint16)
+    cell_tables.count(table, np.array([1] * 70_000 + [2, 10], np.uint64))
+    cell_tables.count(table, np.array([1, 2], np.uint64))
+    assert table.tolist() == [0, 65535, 3, 0, 0, 0, 0, 0]
