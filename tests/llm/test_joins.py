@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from clipmart.llm import cell_tables, components, line_dedup, ngram_join, passages, vectors
+from clipmart.llm import cell_tables, components, line_dedup, ngram_join, passages, storage, vectors
 
 
 def lowest_by_links(ids, links):
@@ -145,6 +145,14 @@ def test_near_lines_without_spaces(spark):
     assert sorted(r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()) == [1, 3, 5]
 
 
+def test_components_of_stars_take_no_turns(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "saved", lambda df, name: written.append(name) or storage.saved(df, name))
+    found = components.components(spark.createDataFrame([(1, 2), (1, 3), (7, 9)], "a long, b long"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (9, 7)}
+    assert len(written) == 1
+
+
 def test_hashes_of_short_texts_take_little_memory():
     program = """
 import tracemalloc
