@@ -6,6 +6,7 @@ import sys
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from clipmart.llm import cell_tables, components, line_dedup, ngram_join, passages, storage, vectors
 
@@ -171,3 +172,35 @@ def test_counts_stop_at_their_highest():
     cell_tables.count(table, np.array([1] * 70_000 + [2, 10], np.uint64))
     cell_tables.count(table, np.array([1, 2], np.uint64))
     assert table.tolist() == [0, 65535, 3, 0, 0, 0, 0, 0]
+
+
+def test_suffixes_are_sorted_by_single_numbers(monkeypatch):
+    rng = random.Random(8)
+    parts = ["".join(rng.choice("abc") for _ in range(300)) for _ in range(4)]
+    held = [rng.choice(parts)[rng.randrange(90) :] for _ in range(40)] + ["a", "", "ab"]
+    text = np.frombuffer("".join(x + "\0" for x in held).encode(), np.uint8)
+    breaks, by_two = text == 0, []
+    lexsort = np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: by_two.append(len(keys[0])) or lexsort(keys))
+    order = passages.sort_suffixes(text, breaks)
+    ends = np.flatnonzero(breaks)
+    # each break is a number of its own, lower than all bytes
+    whole = [(*(int(x) + 1000 for x in text[i : ends[e]]), int(e)) for i, e in enumerate(np.searchsorted(ends, np.arange(len(text))))]
+    assert [whole[i][: passages.LENGTH] for i in order] == sorted(x[: passages.LENGTH] for x in whole)
+    assert sum(by_two) <= 7 * len(held)  # only suffixes close to a break need a second key
+
+
+def test_only_frames_with_equal_parts_are_searched(monkeypatch):
+    rng = np.random.default_rng(3)
+    anchor, shared = rng.integers(97, 123, passages.ANCHOR, np.uint8).tobytes(), rng.integers(97, 123, 136, np.uint8).tobytes()
+
+    def noise(size):
+        return rng.integers(97, 123, size, np.uint8).tobytes()
+
+    held = [noise(136) + anchor + noise(136) for _ in range(20)] + [noise(136) + anchor + shared for _ in range(2)]
+    sizes, search = [], passages.repeated_starts
+    monkeypatch.setattr(passages, "repeated_starts", lambda text, breaks: sizes.append(len(text)) or search(text, breaks))
+    batch = pa.RecordBatch.from_pydict({"anchor": [1] * 22, "content": list(range(22)), "place": [136] * 22, "bytes": held})
+    found = [r for b in passages._repeated_in_part([batch]) for r in b.to_pylist()]
+    assert found == [{"content": i, "low": 136, "high": 137} for i in (20, 21)]
+    assert sum(sizes) < 2 * (passages.LENGTH + passages.STEP + 1)
