@@ -1,6 +1,7 @@
 """Operators that compare documents with each other, against brute-force versions. All texts are made up for the tests."""
 
 import random
+import re
 import subprocess
 import sys
 from collections import Counter
@@ -190,6 +191,24 @@ def test_suffixes_are_sorted_by_single_numbers(monkeypatch):
     assert sum(by_two) <= 7 * len(held)  # only suffixes close to a break need a second key
 
 
+def test_halves_of_lines_are_shuffled_once(spark, monkeypatch):
+    plans = []
+
+    def kept(df, name):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # plans show reused shuffles before they run
+        try:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        return storage.saved(df, name)
+
+    monkeypatch.setattr(line_dedup, "saved", kept)
+    texts = ["a b c d e f g h i\nshort", "a b c d e f g h j", "q"]
+    rows = line_dedup.repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["n"], r["near"]) for r in rows] == [(1, 0, True)]
+    assert re.search(r"ReusedExchange \[[^]]*half", plans[0])
+
+
 def test_only_frames_with_equal_parts_are_searched(monkeypatch):
     rng = np.random.default_rng(3)
     anchor, shared = rng.integers(97, 123, passages.ANCHOR, np.uint8).tobytes(), rng.integers(97, 123, 136, np.uint8).tobytes()
