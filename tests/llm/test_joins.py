@@ -55,6 +55,22 @@ def test_similar_documents(spark):
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_only_sets_that_may_link_are_compared(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join(base[:n] + [f"n{rng.random()}" for _ in range(300 - n)]) for n in (300, 290, 275, 150, 100, 5)] + [" ".join(base[:230]), "one", ""]
+    sets = [shingles(t) for t in texts]
+    values, rows, sizes = ngram_join.shingle_sets(pa.array(texts))
+    found = ngram_join.sketches(values, rows, sizes).to_pylist()
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if sets[i] and sets[j]]
+    assert all(ngram_join.least_difference(found[i], found[j]) <= len(sets[i] ^ sets[j]) for i, j in pairs)
+
+    profile = spark.createDataFrame([(i, len(x), bytes(found[i])) for i, x in enumerate(sets)], "signature long, size long, sketch binary")
+    kept = ngram_join._possible(spark.createDataFrame(pairs, "a long, b long"), profile)
+    links = {(i, j) for i, j in pairs if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    assert {tuple(r) for r in kept.collect()} == links and len(links) > 3
+
+
 def test_repeated_lines(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(60)]
